@@ -81,6 +81,10 @@ REJECTS_STORE_SCHEMA = (
 )
 
 
+# Reference SQL (DuckDB): the validated readings of shard 2 alone.
+SHARD_RANGE_SQL = "SELECT * FROM (" + INGESTED_READINGS_SQL + ") WHERE TRY_CAST(trim(shard) AS INT) BETWEEN 2 AND 2"
+
+
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INTERVAL_READINGS)
 
