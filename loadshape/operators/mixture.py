@@ -178,15 +178,15 @@ def score_rows(
     for m in mixtures:
         m.prepare()
     bc = spark.sparkContext.broadcast(mixtures)
-    key_schema = ", ".join(f"{c} {'string' if c in ('cov1', 'cov2', 'cov') else 'int'}" for c in out_key_cols)
-    id_schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in id_cols)
+    key_fields = [f"{c} {'string' if c in ('cov1', 'cov2', 'cov') else 'int'}" for c in out_key_cols]
+    id_fields = [f"{c} {df.schema[c].dataType.simpleString()}" for c in id_cols]
     if emit == "label":
-        schema = f"{id_schema}, {key_schema}, cluster int"
+        fields = id_fields + key_fields + ["cluster int"]
     elif emit == "posterior":
-        schema = f"{id_schema}, {key_schema}, posterior array<double>, log_likelihood double"
+        fields = id_fields + key_fields + ["posterior array<double>", "log_likelihood double"]
     else:
-        schema = f"{key_schema}, n bigint, log_likelihood double"
-    schema = schema.strip(", ")
+        fields = key_fields + ["n bigint", "log_likelihood double"]
+    schema = ", ".join(fields)
     needed = list(dict.fromkeys(id_cols + list(match) + [feature_col]))
 
     def kernel(batches):
