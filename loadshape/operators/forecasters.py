@@ -1,0 +1,235 @@
+"""Small NumPy forecasters trained inside Spark groups.
+
+One group is one (series, trial): a few hundred examples at most, one row per
+target day. Spark spreads the groups over tasks; each task trains its
+networks with fixed seeds and returns predictions for the held-out days at
+every checkpoint. Three families, all with MSE loss, RMSprop and a linear
+24-value output, and a max-norm of 3 on dense and LSTM kernels:
+
+- ``dense``: Gaussian noise 0.1 on the input, Dense(n1)-ReLU twice, the
+  calendar vectors appended, Dense(n2)-ReLU twice, dropout 0.5 after each
+  hidden layer while training;
+- ``conv``: seven unpadded 3 x 3 filters over days x hours, flattened, then
+  the dense stack with n1, n2 and n3;
+- ``lstm``: an LSTM with 17 units over the history days, the calendar
+  vectors appended, Dense(n1)-ReLU and Dense(n2)-ReLU.
+
+Checkpoint ``c`` (20, 40, ...) continues training the same network for ``c``
+more epochs, so checkpoint ``20 j`` has seen ``10 j (j + 1)`` epochs.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+HOURS = 24
+LSTM_UNITS = 17
+CONV_FILTERS = 7
+MAX_NORM = 3.0
+BATCH = 100
+
+
+class Dense:
+    def __init__(self, rng, n_in, n_out, max_norm=True):
+        self.w = rng.normal(0, np.sqrt(2.0 / (n_in + n_out)), (n_in, n_out))
+        self.b = np.zeros(n_out)
+        self.max_norm = max_norm
+
+    def params(self):
+        return [self.w, self.b]
+
+    def forward(self, x):
+        self.x = x
+        return x @ self.w + self.b
+
+    def backward(self, g):
+        self.grads = [self.x.T @ g, g.sum(axis=0)]
+        return g @ self.w.T
+
+    def constrain(self):
+        if self.max_norm:
+            norms = np.sqrt((self.w * self.w).sum(axis=0, keepdims=True))
+            self.w *= np.minimum(1.0, MAX_NORM / np.maximum(norms, 1e-12))
+
+
+class Conv3x3:
+    """Unpadded 3 x 3 convolution with no activation, via patch matrices."""
+
+    def __init__(self, rng, filters=CONV_FILTERS):
+        self.w = rng.normal(0, np.sqrt(2.0 / (9 + filters)), (9, filters))
+        self.b = np.zeros(filters)
+
+    def params(self):
+        return [self.w, self.b]
+
+    def forward(self, x):
+        n, p, h = x.shape
+        self.shape = x.shape
+        cols = np.stack([x[:, i:p - 2 + i, j:h - 2 + j] for i in range(3) for j in range(3)], axis=-1)
+        self.cols = cols
+        return (cols @ self.w + self.b).reshape(n, -1)
+
+    def backward(self, g):
+        n = g.shape[0]
+        g = g.reshape(self.cols.shape[:-1] + (self.w.shape[1],))
+        self.grads = [np.einsum("npqk,npqf->kf", self.cols, g), g.sum(axis=(0, 1, 2))]
+        return None
+
+    def constrain(self):
+        pass
+
+
+class LSTM:
+    """One LSTM layer returning its last hidden state."""
+
+    def __init__(self, rng, n_in, units=LSTM_UNITS):
+        self.u = units
+        self.w = rng.normal(0, np.sqrt(1.0 / (n_in + units)), (n_in, 4 * units))
+        self.r = rng.normal(0, np.sqrt(1.0 / (2 * units)), (units, 4 * units))
+        self.b = np.zeros(4 * units)
+        self.b[units:2 * units] = 1.0
+
+    def params(self):
+        return [self.w, self.r, self.b]
+
+    def forward(self, x):
+        n, t, _ = x.shape
+        u = self.u
+        h = np.zeros((n, u))
+        c = np.zeros((n, u))
+        self.cache = []
+        for s in range(t):
+            z = x[:, s] @ self.w + h @ self.r + self.b
+            i, f, o = (1 / (1 + np.exp(-z[:, k * u:(k + 1) * u])) for k in range(3))
+            g = np.tanh(z[:, 3 * u:])
+            c_new = f * c + i * g
+            h_new = o * np.tanh(c_new)
+            self.cache.append((x[:, s], h, c, i, f, o, g, c_new))
+            h, c = h_new, c_new
+        return h
+
+    def backward(self, dh):
+        u = self.u
+        gw, gr, gb = np.zeros_like(self.w), np.zeros_like(self.r), np.zeros_like(self.b)
+        dc = np.zeros_like(dh)
+        for xs, h_prev, c_prev, i, f, o, g, c_new in reversed(self.cache):
+            tc = np.tanh(c_new)
+            do = dh * tc
+            dc = dc + dh * o * (1 - tc * tc)
+            di, df, dg = dc * g, dc * c_prev, dc * i
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), do * o * (1 - o), dg * (1 - g * g)], axis=1)
+            gw += xs.T @ dz
+            gr += h_prev.T @ dz
+            gb += dz.sum(axis=0)
+            dh = dz @ self.r.T
+            dc = dc * f
+        self.grads = [gw, gr, gb]
+        return None
+
+    def constrain(self):
+        for m in (self.w, self.r):
+            norms = np.sqrt((m * m).sum(axis=0, keepdims=True))
+            m *= np.minimum(1.0, MAX_NORM / np.maximum(norms, 1e-12))
+
+
+class Forecaster:
+    """A family's network: a front end over the history, the calendar
+    vectors appended, then dense ReLU layers and a linear output."""
+
+    def __init__(self, family: str, widths: list[int], p: int, cal_width: int, seed: int):
+        self.rng = np.random.default_rng(seed)
+        self.family, self.p = family, p
+        rng = self.rng
+        if family == "dense":
+            self.front = [Dense(rng, p * HOURS, widths[0]), Dense(rng, widths[0], widths[0])]
+            first, tail = widths[0], [widths[1], widths[1]]
+        elif family == "conv":
+            self.conv = Conv3x3(rng)
+            conv_out = (p - 2) * (HOURS - 2) * CONV_FILTERS
+            self.front = [Dense(rng, conv_out, widths[0]), Dense(rng, widths[0], widths[1])]
+            first, tail = widths[1], [widths[2], widths[2]]
+        else:
+            self.lstm = LSTM(rng, HOURS)
+            self.front = []
+            first, tail = LSTM_UNITS, [widths[0], widths[1]]
+        sizes = [first + cal_width] + tail
+        self.back = [Dense(rng, a, b) for a, b in zip(sizes, sizes[1:])]
+        self.out = Dense(rng, sizes[-1], HOURS)
+        self.layers = ([self.conv] if family == "conv" else []) + ([self.lstm] if family == "lstm" else [])
+        self.layers += self.front + self.back + [self.out]
+        self.state = [[np.zeros_like(p_) for p_ in layer.params()] for layer in self.layers]
+
+    def _dense_stack(self, layers, x, train, masks):
+        for layer in layers:
+            x = layer.forward(x)
+            x = np.maximum(x, 0)
+            if train and self.family == "dense":
+                keep = (self.rng.random(x.shape) >= 0.5) / 0.5
+                x = x * keep
+                masks.append((x > 0) * keep)
+            else:
+                masks.append((x > 0).astype(float))
+        return x
+
+    def forward(self, x, cal, train=False):
+        self.masks_front, self.masks_back = [], []
+        if self.family == "dense":
+            if train:
+                x = x + self.rng.normal(0, 0.1, x.shape)
+            h = self._dense_stack(self.front, x, train, self.masks_front)
+        elif self.family == "conv":
+            h = self.conv.forward(x.reshape(len(x), self.p, HOURS))
+            h = self._dense_stack(self.front, h, train, self.masks_front)
+        else:
+            h = self.lstm.forward(x.reshape(len(x), self.p, HOURS))
+        self.split = h.shape[1]
+        h = np.concatenate([h, cal], axis=1)
+        h = self._dense_stack(self.back, h, train, self.masks_back)
+        return self.out.forward(h)
+
+    def backward(self, g):
+        g = self.out.backward(g)
+        for layer, mask in zip(reversed(self.back), reversed(self.masks_back)):
+            g = layer.backward(g * mask)
+        g = g[:, : self.split]
+        for layer, mask in zip(reversed(self.front), reversed(self.masks_front)):
+            g = layer.backward(g * mask)
+        if self.family == "conv":
+            self.conv.backward(g)
+        elif self.family == "lstm":
+            self.lstm.backward(g)
+
+    def step(self, lr=0.001, rho=0.9, eps=1e-7):
+        """RMSprop with its usual defaults, then the max-norm constraint."""
+        for layer, acc in zip(self.layers, self.state):
+            for param, grad, a in zip(layer.params(), layer.grads, acc):
+                a *= rho
+                a += (1 - rho) * grad * grad
+                param -= lr * grad / (np.sqrt(a) + eps)
+            layer.constrain()
+
+    def train_epochs(self, x, cal, y, epochs: int, batch: int = BATCH, shuffle: bool = True) -> float:
+        n = len(x)
+        loss = float("nan")
+        for _ in range(epochs):
+            order = self.rng.permutation(n) if shuffle else np.arange(n)
+            for s in range(0, n, batch):
+                idx = order[s:s + batch]
+                pred = self.forward(x[idx], cal[idx], train=True)
+                diff = pred - y[idx]
+                self.backward(2.0 * diff / diff.size)
+                self.step()
+            loss = float(np.mean((self.forward(x, cal) - y) ** 2))
+        return loss
+
+    def predict(self, x, cal):
+        return self.forward(x, cal)
+
+    def n_params(self) -> int:
+        return int(sum(p.size for layer in self.layers for p in layer.params()))
+
+
+def checkpoint_epochs(label: int, step: int = 20) -> int:
+    """Epochs trained in total by checkpoint ``label`` (20, 40, ...)."""
+    j = label // step
+    return 10 * j * (j + 1)

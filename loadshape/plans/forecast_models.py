@@ -1,0 +1,191 @@
+"""Forecaster training, prediction and the forecasting sweep as Spark jobs.
+
+Examples for every history length come from one window per series (the
+previous 16 days collected once, then sliced per length); inputs and targets
+are z-scored per series and hour. Examples are joined to the trials of the
+grid and grouped by (series, family, history, topology): each group trains
+one network in a Python task and returns its predictions for every example
+at every checkpoint, mapped back to kWh and scored by the same Spark
+expressions as the persistence baseline.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadshape.operators import forecast as fc
+from loadshape.operators import forecasters as nn
+from loadshape.operators import segments as seg
+from loadshape.plans.profiles import profiles_from_export
+from loadshape.plans.segments import customer_segments
+from loadshape.plans.stage import read_stage_series
+from loadshape.session import materialize, new_work_dir
+
+SERIES = "series_id"
+TRIAL = [SERIES, "family", "p", "topology"]
+DEFAULT_CHECKPOINTS = (20,)
+# A reduced sweep for routine runs: one history length and the first
+# topology of each family. The full grid is fc.FORECAST_TOPOLOGIES over
+# fc.HISTORY_LENGTHS.
+ROUTINE_LENGTHS = [3]
+ROUTINE_TOPOLOGIES = {fam: tops[:1] for fam, tops in fc.FORECAST_TOPOLOGIES.items()}
+
+
+def training_examples(series: DataFrame, lengths=fc.HISTORY_LENGTHS) -> tuple[DataFrame, DataFrame]:
+    """Scaled examples of every series and history length, with the target's
+    one-hot calendar and the chronological split; and the scaling stats."""
+    days = fc.latest_per_day(series).withColumn("dn", fc.day_number(F.col("day")))
+    stats = fc.hourly_stats(days)
+    scaled = fc.standardize(days, stats)
+    max_p = max(lengths)
+    w = Window.partitionBy(SERIES).orderBy("dn")
+    whole = Window.partitionBy(SERIES)
+    month = F.month("day")
+    dow = F.weekday("day") + 1
+    hist = scaled.select(
+        SERIES,
+        "day",
+        "dn",
+        F.col("scaled").alias("y"),
+        F.collect_list(F.struct("dn", "scaled")).over(w.rangeBetween(-(max_p + 1), -2)).alias("hist"),
+        F.transform(F.sequence(F.min(dow).over(whole), F.max(dow).over(whole)), lambda v: (v == dow).cast("double")).alias("dow_vec"),
+        F.transform(F.sequence(F.min(month).over(whole), F.max(month).over(whole)), lambda v: (v == month).cast("double")).alias("month_vec"),
+    )
+    per_p = hist.select("*", F.explode(F.array(*[F.lit(p) for p in lengths])).alias("p"))
+    window = F.filter("hist", lambda e: e["dn"] >= F.col("dn") - F.col("p") - 1)
+    ex = per_p.withColumn("h", window).filter(F.size("h") == F.col("p"))
+    ex = ex.select(
+        SERIES,
+        "p",
+        F.col("day").alias("target_day"),
+        F.flatten(F.transform("h", lambda e: e["scaled"])).alias("x"),
+        "y",
+        F.concat("dow_vec", "month_vec").alias("cal"),
+    )
+    return fc.chronological_split(ex, [SERIES, "p"]), stats
+
+
+PREDICTION_SCHEMA = (
+    "series_id string, family string, p int, topology string, checkpoint int, epochs int, n_params bigint, "
+    "train_mse double, target_day date, is_train boolean, y_hat array<double>"
+)
+
+
+def train_group(checkpoints: tuple[int, ...]):
+    """The grouped kernel: train one network, predict at every checkpoint."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("target_day")
+        series_id, family, p, topology = (pdf.iloc[0][c] for c in TRIAL)
+        widths = [int(v) for v in topology.split("-")]
+        x = np.stack(pdf["x"].values).astype(float)
+        y = np.stack(pdf["y"].values).astype(float)
+        cal = np.stack(pdf["cal"].values).astype(float)
+        train = pdf["is_train"].values.astype(bool)
+        seed = zlib.crc32(f"{series_id}|{family}|{p}|{topology}".encode())
+        model = nn.Forecaster(family, widths, int(p), cal.shape[1], seed)
+        out = []
+        done = 0
+        for label in sorted(checkpoints):
+            more = label if family != "lstm" else max(1, label // 10)
+            if train.any():
+                if family == "lstm":
+                    loss = model.train_epochs(x[train], cal[train], y[train], more, batch=1, shuffle=False)
+                else:
+                    loss = model.train_epochs(x[train], cal[train], y[train], more)
+            else:
+                loss = float("nan")
+            done += more
+            pred = model.predict(x, cal)
+            for i in range(len(pdf)):
+                out.append(
+                    (series_id, family, int(p), topology, int(label), int(done), model.n_params(), loss,
+                     pdf["target_day"].values[i], bool(train[i]), pred[i].tolist())
+                )
+        return pd.DataFrame(out, columns=[c.split(" ")[0] for c in PREDICTION_SCHEMA.split(", ")])
+
+    return run
+
+
+def train_and_predict(series: DataFrame, families=None, lengths=fc.HISTORY_LENGTHS, topologies=fc.FORECAST_TOPOLOGIES,
+                      checkpoints=DEFAULT_CHECKPOINTS) -> tuple[DataFrame, DataFrame]:
+    """Predictions (kWh) of every trial and checkpoint for every example,
+    with the actual kWh, and the scaling statistics."""
+    tops = {f: t for f, t in topologies.items() if families is None or f in families}
+    examples, stats = training_examples(series, lengths)
+    trials = fc.trial_grid(series.select(SERIES).distinct(), lengths, tops)
+    groups = examples.join(trials, [SERIES, "p"])
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    preds = groups.repartition(parts, *TRIAL).groupBy(*TRIAL).applyInPandas(train_group(tuple(checkpoints)), PREDICTION_SCHEMA)
+    back = fc.unstandardize(preds, stats, value="y_hat", out="y_hat")
+    actual = fc.latest_per_day(series).select(SERIES, F.col("day").alias("target_day"), F.col("profile").alias("y"))
+    return back.join(actual, [SERIES, "target_day"]), stats
+
+
+def sweep_report(predictions: DataFrame) -> DataFrame:
+    """Both error sets per trial and checkpoint (set 2 null when no later
+    prediction could be compared)."""
+    keys = TRIAL + ["checkpoint", "epochs"]
+    set1 = fc.forecast_errors(predictions, keys).drop("n_scored")
+    set2 = fc.shifted_forecast_errors(predictions, keys).drop("n_scored")
+    return set1.join(set2, keys, "left")
+
+
+def _stage_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stage_series(spark, data_dir).select(SERIES, "line_no", "day", "dow", "profile")
+
+
+def _fit_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    work = new_work_dir(spark, f"forecasters_{family}")
+    preds, _ = train_and_predict(_stage_series(spark, data_dir), families=[family])
+    models = preds.groupBy(*TRIAL, "checkpoint", "epochs", "n_params").agg(F.first("train_mse").alias("train_mse"))
+    return materialize(models, f"{work}/models")
+
+
+def fit_dense_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-forward forecasters for every saved series and dense trial."""
+    return _fit_family(spark, data_dir, "dense")
+
+
+def fit_conv_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convolutional forecasters (three or more history days)."""
+    return _fit_family(spark, data_dir, "conv")
+
+
+def fit_lstm_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LSTM forecasters over the sequence of history days."""
+    return _fit_family(spark, data_dir, "lstm")
+
+
+def predict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 hourly kWh of every held-out day under every trained
+    forecaster and checkpoint."""
+    work = new_work_dir(spark, "predict_load")
+    preds, _ = train_and_predict(_stage_series(spark, data_dir))
+    held_out = preds.filter(~F.col("is_train")).select(*TRIAL, "checkpoint", "epochs", "target_day", "y_hat")
+    return materialize(held_out, f"{work}/predictions")
+
+
+def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlisted segment curves as forecast series, one per model and
+    segment (``series_id`` names both; segments counted from 1)."""
+    members = seg.segment_members(customer_segments(spark, data_dir), seg.shortlist_frame(spark), profiles_from_export(spark, data_dir))
+    curves = seg.segment_curves(members)
+    sid = F.format_string("%s-%04d-%03d-%s-%04d/%d", "cov1", "k1", "pct", "cov2", "k2", F.col("segment") + 1)
+    return curves.select(sid.alias(SERIES), F.lit(0).cast("bigint").alias("line_no"), "day", "dow", "profile")
+
+
+def forecast_sweep(spark: SparkSession, data_dir: str, lengths=ROUTINE_LENGTHS, topologies=ROUTINE_TOPOLOGIES,
+                   checkpoints=DEFAULT_CHECKPOINTS) -> DataFrame:
+    """Raw readings and stored segment labels to segment series, forecasters
+    of every family trained per series and trial, and both error sets per
+    checkpoint in one report."""
+    work = new_work_dir(spark, "forecast_sweep")
+    series = materialize(segment_series(spark, data_dir), f"{work}/series")
+    preds, _ = train_and_predict(series, lengths=lengths, topologies=topologies, checkpoints=checkpoints)
+    return materialize(sweep_report(preds), f"{work}/report")
