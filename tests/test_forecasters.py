@@ -1,0 +1,64 @@
+"""Forecaster gradients against finite differences, learning on a planted
+weekly pattern, and the checkpoint epoch schedule."""
+
+import numpy as np
+import pytest
+
+from loadshape.operators import forecasters as nn
+
+
+def loss_of(model, x, cal, y):
+    return float(np.mean((model.forward(x, cal) - y) ** 2))
+
+
+@pytest.mark.parametrize("family,widths", [("dense", [6, 5]), ("conv", [6, 5, 4]), ("lstm", [6, 5])])
+def test_gradients_match_finite_differences(family, widths):
+    rng = np.random.default_rng(0)
+    p, n, cal_w = 3, 7, 4
+    x = rng.normal(size=(n, p * 24))
+    cal = rng.integers(0, 2, size=(n, cal_w)).astype(float)
+    y = rng.normal(size=(n, 24))
+    model = nn.Forecaster(family, widths, p, cal_w, seed=1)
+    # Biases start at zero; move them off it so no pre-activation sits
+    # exactly on a ReLU kink, where finite differences are one-sided.
+    for layer in model.layers:
+        layer.params()[-1][...] += rng.normal(0, 0.3, layer.params()[-1].shape)
+    pred = model.forward(x, cal)
+    model.backward(2.0 * (pred - y) / pred.size)
+    eps = 1e-6
+    for layer in model.layers:
+        for param, grad in zip(layer.params(), layer.grads):
+            flat = param.reshape(-1)
+            gflat = grad.reshape(-1)
+            for idx in rng.choice(flat.size, size=min(5, flat.size), replace=False):
+                old = flat[idx]
+                flat[idx] = old + eps
+                up = loss_of(model, x, cal, y)
+                flat[idx] = old - eps
+                down = loss_of(model, x, cal, y)
+                flat[idx] = old
+                assert gflat[idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7)
+
+
+def test_dense_beats_persistence_on_weekly_pattern():
+    rng = np.random.default_rng(3)
+    days = 200
+    week = np.array([np.sin(np.linspace(0, 2 * np.pi, 24) + d) for d in range(7)])
+    series = np.stack([week[d % 7] + 0.05 * rng.normal(size=24) for d in range(days)])
+    p = 7
+    xs, ys, cals = [], [], []
+    for t in range(p + 1, days):
+        xs.append(series[t - p - 1:t - 1].ravel())
+        ys.append(series[t])
+        cals.append(np.eye(7)[t % 7])
+    x, y, cal = np.array(xs), np.array(ys), np.array(cals)
+    split = int(0.8 * len(x))
+    model = nn.Forecaster("dense", [64, 64], p, 7, seed=5)
+    model.train_epochs(x[:split], cal[:split], y[:split], 60)
+    pred = model.predict(x[split:], cal[split:])
+    persistence = x[split:, -24:]
+    assert np.mean((pred - y[split:]) ** 2) < np.mean((persistence - y[split:]) ** 2)
+
+
+def test_checkpoint_epochs():
+    assert [nn.checkpoint_epochs(c) for c in (20, 40, 1000)] == [20, 60, 25500]
