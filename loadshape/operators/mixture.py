@@ -237,6 +237,25 @@ def score_in_chunks(models: DataFrame, key_cols: list[str], cov_col: str, score,
 # --- Expectation maximisation -------------------------------------------------
 
 
+STAT_R, STAT_S1, STAT_S2, STAT_LL = 0, 1, 2, 3
+
+
+def _long_rows(mid: int, r_sum: np.ndarray, s1: np.ndarray, s2: np.ndarray, ll: float, n: int) -> pd.DataFrame:
+    """One batch's statistics of one model as long rows, built with NumPy:
+    (component, stat, idx, value) for r, s1 and s2, and (-1, ll, 0/1) for the
+    log-likelihood and row count."""
+    k, d = s1.shape
+    w = s2.shape[1]
+    comp = np.concatenate([np.arange(k), np.repeat(np.arange(k), d), np.repeat(np.arange(k), w), [-1, -1]])
+    stat = np.concatenate([np.full(k, STAT_R), np.full(k * d, STAT_S1), np.full(k * w, STAT_S2), [STAT_LL, STAT_LL]])
+    idx = np.concatenate([np.zeros(k, int), np.tile(np.arange(d), k), np.tile(np.arange(w), k), [0, 1]])
+    value = np.concatenate([r_sum, s1.ravel(), s2.ravel(), [ll, float(n)]])
+    return pd.DataFrame(
+        {"model_id": np.full(len(value), mid, dtype="int32"), "component": comp.astype("int32"), "stat": stat.astype("int32"),
+         "idx": idx.astype("int32"), "value": value}
+    )
+
+
 def em_statistics(
     df: DataFrame,
     feature_col: str,
@@ -253,7 +272,7 @@ def em_statistics(
     for m in mixtures:
         m.prepare()
     bc = df.sparkSession.sparkContext.broadcast((mixtures, centers))
-    schema = "model_id int, component int, stat string, idx int, value double"
+    schema = "model_id int, component int, stat int, idx int, value double"
     needed = list(dict.fromkeys(list(match) + [feature_col]))
 
     def kernel(batches):
@@ -262,17 +281,7 @@ def em_statistics(
         for i, m in enumerate(ms):
             table.setdefault(tuple(m.key[k] for k in match.values()), []).append(i)
         for pdf in batches:
-            recs = {"model_id": [], "component": [], "stat": [], "idx": [], "value": []}
-
-            def add(mid, comp, stat, values):
-                values = np.ravel(values)
-                n = len(values)
-                recs["model_id"].extend([mid] * n)
-                recs["component"].extend([comp] * n)
-                recs["stat"].extend([stat] * n)
-                recs["idx"].extend(range(n))
-                recs["value"].extend(values.tolist())
-
+            parts = []
             for mkey, sub in _group_rows(pdf, match):
                 ids = table.get(tuple(mkey), [])
                 if not ids or sub.empty:
@@ -282,17 +291,12 @@ def em_statistics(
                     m = ms[mid]
                     if x.shape[1] != m.d:
                         continue
-                    scores = m.prepared.weighted_log_density(x)
-                    resp, ll = gm.posteriors(scores)
-                    add(mid, -1, "ll", [ll.sum(), len(x)])
+                    resp, ll = gm.posteriors(m.prepared.weighted_log_density(x))
                     c = m.means if cs is None else cs[mid]
                     r_sum, s1, s2 = gm.sufficient_statistics(x, resp, c, full=m.cov_type != "d")
-                    for j in range(m.k):
-                        add(mid, j, "r", [r_sum[j]])
-                        add(mid, j, "s1", s1[j])
-                        add(mid, j, "s2", s2[j])
-            if recs["value"]:
-                yield pd.DataFrame(recs)
+                    parts.append(_long_rows(mid, r_sum, s1, s2.reshape(m.k, -1), float(ll.sum()), len(x)))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
     stats = df.select(*needed).mapInPandas(kernel, schema)
     return stats.groupBy("model_id", "component", "stat", "idx").agg(F.sum("value").alias("value"))
@@ -307,31 +311,30 @@ class StepResult:
 
 
 def collect_statistics(stats: DataFrame, mixtures: list[Mixture]) -> dict[int, dict]:
-    """Gather summed statistics (model-sized) into arrays per model."""
-    out: dict[int, dict] = {}
-    for r in stats.collect():
-        m = out.setdefault(r["model_id"], {})
-        m.setdefault((r["component"], r["stat"]), {})[r["idx"]] = r["value"]
+    """Gather the summed statistics (model-sized, never row-sized) into
+    arrays per model, transferred with Arrow."""
+    pdf = stats.toPandas()
     shaped: dict[int, dict] = {}
-    for mid, entries in out.items():
-        mix = mixtures[mid]
+    for mid, rows in pdf.groupby("model_id"):
+        mix = mixtures[int(mid)]
         k, d = mix.k, mix.d
-        s2_len = d * d if mix.cov_type != "d" else d
+        w = d * d if mix.cov_type != "d" else d
         r = np.zeros(k)
         s1 = np.zeros((k, d))
-        s2 = np.zeros((k, s2_len))
-        for (comp, stat), vals in entries.items():
-            arr = np.array([vals[i] for i in range(len(vals))])
-            if comp < 0:
-                continue
-            if stat == "r":
-                r[comp] = arr[0]
-            elif stat == "s1":
-                s1[comp] = arr
-            else:
-                s2[comp] = arr
-        ll = entries.get((-1, "ll"), {0: 0.0, 1: 0})
-        shaped[mid] = {"r": r, "s1": s1, "s2": s2, "ll": ll[0], "n": int(round(ll[1]))}
+        s2 = np.zeros((k, w))
+        comp = rows["component"].to_numpy()
+        stat = rows["stat"].to_numpy()
+        idx = rows["idx"].to_numpy()
+        val = rows["value"].to_numpy()
+        sel = stat == STAT_R
+        r[comp[sel]] = val[sel]
+        sel = stat == STAT_S1
+        s1[comp[sel], idx[sel]] = val[sel]
+        sel = stat == STAT_S2
+        s2[comp[sel], idx[sel]] = val[sel]
+        sel = stat == STAT_LL
+        ll = dict(zip(idx[sel].tolist(), val[sel].tolist()))
+        shaped[int(mid)] = {"r": r, "s1": s1, "s2": s2, "ll": ll.get(0, 0.0), "n": int(round(ll.get(1, 0)))}
     return shaped
 
 

@@ -67,7 +67,7 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, outputs: StreamOutpu
     if not days:
         return
     inc.refresh_profiles(spark, root, days)
-    touched = inc.stored_profiles(spark, root).filter(F.col("day").isin([_date(k) for k in days]))
+    touched = inc.stored_profiles(spark, root, days)
     if outputs.hourly:
         readings = inc.stored_readings(spark, root).filter(F.col("day_key").isin(days))
         sinks.write_by_day(pf.hourly_consumption(readings), f"{root}/hourly", replace_keys=True)
@@ -79,10 +79,6 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, outputs: StreamOutpu
         sinks.write_by_day(seg.segment_curves(members), f"{root}/curves", replace_keys=True)
 
 
-def _date(day_key: str) -> str:
-    return f"{day_key[:4]}-{day_key[4:6]}-{day_key[6:]}"
-
-
 def run_stream(
     spark: SparkSession,
     source_dir: str,
