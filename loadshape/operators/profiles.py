@@ -25,23 +25,26 @@ def hourly_consumption(readings: DataFrame) -> DataFrame:
     )
 
 
+MICRO = 1_000_000
+
+
 def hourly_sums(kwh: str = "kwh", hour: str = "hour") -> list:
-    """24 exact decimal sums, one per hour; an hour without readings is 0."""
-    return [
-        F.coalesce(F.sum(F.when(F.col(hour) == h, F.col(kwh))), F.lit(0)).cast(HOURLY_KWH_TYPE).alias(f"h{h:02d}")
-        for h in range(HOURS)
-    ]
+    """24 exact sums, one per hour, in integer micro-kWh (kWh carries six
+    decimals); an hour without readings is 0. Integer sums are the cheapest
+    exact aggregate and convert to the same doubles as decimal sums."""
+    micro = (F.col(kwh) * F.lit(MICRO)).cast("long")
+    return [F.coalesce(F.sum(F.when(F.col(hour) == h, micro)), F.lit(0)).alias(f"h{h:02d}") for h in range(HOURS)]
 
 
 def profile_array(prefix: str = "h") -> F.Column:
-    return F.array(*[F.col(f"{prefix}{h:02d}").cast("double") for h in range(HOURS)])
+    return F.array(*[F.col(f"{prefix}{h:02d}").cast("double") / F.lit(float(MICRO)) for h in range(HOURS)])
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """One 24-value profile per customer and day having at least one reading.
 
-    Sums are exact decimals and become doubles last, so the sum over all
-    profiles equals the kWh of all readings. A day whose readings are all 0
+    Sums are exact (integer micro-kWh) and become doubles last, so the sum
+    over all profiles equals the kWh of all readings. A day whose readings are all 0
     still has a row; a day without readings has none."""
     sums = readings.groupBy("customer_id", "day").agg(*hourly_sums())
     return add_calendar(sums.select("customer_id", "day", profile_array().alias("profile")))
