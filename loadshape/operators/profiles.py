@@ -92,3 +92,23 @@ def matrix_shape(features: DataFrame, key: str | None = None, column: str = "fea
         F.max(F.size(column)).cast("int").alias("max_dim"),
     ]
     return features.groupBy(key).agg(*aggs) if key else features.agg(*aggs)
+
+
+def load_summary(profiles: DataFrame) -> DataFrame:
+    """Per customer: days with a profile, total and mean daily kWh, the hour
+    of the highest total consumption (lowest hour on a tie) and the load
+    factor of the mean day (mean hourly kWh over its peak hourly kWh; null
+    for a customer who used nothing)."""
+    sums = [F.sum(F.col("profile")[h]).alias(f"t{h:02d}") for h in range(HOURS)]
+    g = profiles.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_days"), *sums)
+    hours = F.array(*[F.col(f"t{h:02d}") for h in range(HOURS)])
+    total = F.aggregate(hours, F.lit(0.0), lambda a, x: a + x)
+    peak = F.array_max(hours)
+    return g.select(
+        "customer_id",
+        "n_days",
+        total.alias("total_kwh"),
+        (total / F.col("n_days")).alias("mean_daily_kwh"),
+        (F.array_position(hours, peak) - 1).cast("int").alias("peak_hour"),
+        F.when(peak > 0, (total / HOURS) / peak).alias("load_factor"),
+    )

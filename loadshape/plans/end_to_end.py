@@ -17,8 +17,10 @@ def readings_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     per model key, signatures per model key and level."""
     work = new_work_dir(spark, "readings_to_signatures")
     profiles = materialized_profiles(spark, data_dir, "readings_to_signatures")
-    labels = label_profiles(profiles, _level1(spark, data_dir))
-    sinks.write_partitioned(labels, f"{work}/day_labels", LEVEL1_KEY)
+    models = _level1(spark, data_dir)
+    labels = label_profiles(profiles, models)
+    n_models = models.select(*LEVEL1_KEY).distinct().count()
+    sinks.write_partitioned(labels, f"{work}/day_labels", LEVEL1_KEY, salt_cols=["customer_id", "day"], expected_keys=n_models)
     stored = sinks.read_partitioned(spark, f"{work}/day_labels", "customer_id string, day date, cluster int, cov1 string, k1 int")
     return write_signatures(stored, work)
 

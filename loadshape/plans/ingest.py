@@ -7,6 +7,7 @@ and returns the written result read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadshape.operators import readings as rd
 from loadshape.session import new_work_dir
@@ -75,6 +76,9 @@ WHERE NOT (customer_id = 'CUSTOMER_ID' AND reading_datetime = 'READING_DATETIME'
 """
 
 
+# Files per shard folder in shard-partitioned stores, so one shard's lines
+# are written by several tasks.
+SHARD_FILES = 4
 READINGS_STORE_SCHEMA = "line_no bigint, customer_id string, day date, hour int, kwh decimal(18,6), shard string"
 REJECTS_STORE_SCHEMA = (
     "line_no bigint, customer_id string, reading_datetime string, general_supply_kwh string, reason string, shard string"
@@ -85,6 +89,16 @@ REJECTS_STORE_SCHEMA = (
 SHARD_RANGE_SQL = "SELECT * FROM (" + INGESTED_READINGS_SQL + ") WHERE TRY_CAST(trim(shard) AS INT) BETWEEN 2 AND 2"
 
 
+# Reference SQL (DuckDB): lines per shard kept and rejected, by reason.
+READING_QUALITY_SQL = (
+    "WITH r AS (" + READING_REJECTS_SQL + "), v AS (" + INGESTED_READINGS_SQL + """)
+SELECT shard, 'valid' AS outcome, count(*) AS n_lines FROM v GROUP BY shard
+UNION ALL
+SELECT shard, reason AS outcome, count(*) AS n_lines FROM r GROUP BY shard, reason
+"""
+)
+
+
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INTERVAL_READINGS)
 
@@ -121,7 +135,7 @@ def ingest_shards(raw: DataFrame, store: str, first: int = -1, last: int = -1) -
     """Ingest the shards numbered ``first`` to ``last`` (negative = open) into a
     store partitioned by shard, replacing earlier output of those shards only."""
     selected = ix.select_shards(raw, first, last)
-    sinks.write_partitioned(rd.ingest_readings(selected), store, ["shard"], replace_keys=True)
+    sinks.write_partitioned(rd.ingest_readings(selected), store, ["shard"], replace_keys=True, salt_cols=["line_no"], files_per_key=SHARD_FILES)
 
 
 def ingest_shard_range(spark: SparkSession, data_dir: str, first: int = 2, last: int = 2) -> DataFrame:
@@ -135,3 +149,11 @@ def ingest_shard_range(spark: SparkSession, data_dir: str, first: int = 2, last:
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Read a shard-partitioned readings store; shard folders keep their text."""
     return sinks.read_partitioned(spark, store, READINGS_STORE_SCHEMA).select(*rd.INGESTED_COLUMNS)
+
+
+def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per shard that ingestion keeps ('valid') or rejects, by reason:
+    the data-quality summary of an export, from one classification pass."""
+    classified = rd.classify_readings(raw_export(spark, data_dir))
+    outcome = F.coalesce(F.col("reason"), F.lit("valid"))
+    return classified.groupBy("shard", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))

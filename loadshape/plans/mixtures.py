@@ -70,8 +70,10 @@ def label_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day labels of every profile under every usable day-type model, written
     per model key."""
     work = new_work_dir(spark, "day_labels")
-    labels = label_profiles(profiles_from_export(spark, data_dir), _level1(spark, data_dir))
-    sinks.write_partitioned(labels, f"{work}/labels", LEVEL1_KEY)
+    models = _level1(spark, data_dir)
+    labels = label_profiles(profiles_from_export(spark, data_dir), models)
+    n_models = models.select(*LEVEL1_KEY).distinct().count()
+    sinks.write_partitioned(labels, f"{work}/labels", LEVEL1_KEY, salt_cols=["customer_id", "day"], expected_keys=n_models)
     return sinks.read_partitioned(spark, f"{work}/labels", "customer_id string, day date, cluster int, cov1 string, k1 int").select(
         "cov1", "k1", "customer_id", "day", "cluster"
     )
@@ -152,7 +154,8 @@ def classify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     model, written per model key."""
     work = new_work_dir(spark, "customer_labels")
     labels = _segment_scores(spark, data_dir, "label").withColumnRenamed("cluster", "segment")
-    sinks.write_partitioned(labels, f"{work}/labels", LEVEL2_KEY)
+    n_models = _level2(spark, data_dir).select(*LEVEL2_KEY).distinct().count()
+    sinks.write_partitioned(labels, f"{work}/labels", LEVEL2_KEY, salt_cols=["customer_id"], expected_keys=n_models)
     schema = "customer_id string, segment int, cov1 string, k1 int, pct int, cov2 string, k2 int"
     return sinks.read_partitioned(spark, f"{work}/labels", schema).select(*LEVEL2_KEY, "customer_id", "segment")
 

@@ -41,6 +41,23 @@ SELECT customer_id, day, row_number() OVER (PARTITION BY customer_id ORDER BY da
 )
 
 
+# Reference SQL (DuckDB): per-customer load summary over the daily profiles.
+LOAD_SUMMARY_SQL = (
+    "WITH p AS ("
+    + DAILY_PROFILES_SQL
+    + """), h AS (
+  SELECT customer_id, count(*) AS n_days,
+         [""" + ", ".join(f"sum(profile[{h + 1}])" for h in range(24)) + """] AS t
+  FROM p GROUP BY customer_id
+)
+SELECT customer_id, n_days, list_sum(t) AS total_kwh, list_sum(t) / n_days AS mean_daily_kwh,
+       CAST(list_position(t, list_max(t)) - 1 AS INT) AS peak_hour,
+       CASE WHEN list_max(t) > 0 THEN (list_sum(t) / 24) / list_max(t) END AS load_factor
+FROM h
+"""
+)
+
+
 def profiles_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profiles of the whole export, as a lazy plan (no writes)."""
     return pf.daily_profiles(rd.ingest_readings(raw_export(spark, data_dir)))
@@ -98,3 +115,8 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.select("path", "n", "min_dim", "max_dim").unionByName(
         profiles.select(F.lit("profiles").alias("path"), "n", "min_dim", "max_dim")
     )
+
+
+def customer_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, total and mean daily kWh, peak hour and load factor per customer."""
+    return pf.load_summary(profiles_from_export(spark, data_dir))

@@ -64,8 +64,7 @@ SERIES_STORE_SCHEMA = (
 
 def write_series(curves: DataFrame, path: str) -> None:
     """One day-ordered series per model key and segment, replacing the store."""
-    out = curves.repartition(*seg.SEGMENT_MODEL, "segment").sortWithinPartitions("day")
-    sinks.write_partitioned(out, path, [*seg.SEGMENT_MODEL, "segment"])
+    sinks.write_partitioned(curves, path, [*seg.SEGMENT_MODEL, "segment"], sort_by=["day"])
 
 
 def segment_series_datasets(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT_SHORTLIST) -> DataFrame:

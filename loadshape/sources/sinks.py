@@ -49,7 +49,8 @@ def write_by_customer(
     """Overwrite ``path`` with ``df`` partitioned by ``customer_bucket``."""
     out = df.withColumn("customer_bucket", customer_bucket(F.col("customer_id"), buckets))
     salted = [c for c in salt_cols if c in df.columns]
-    keys = [F.col("customer_bucket")] + ([_salt(salted, files_per_bucket)] if salted and files_per_bucket > 1 else [])
+    spread = max(files_per_bucket, spread_per_key(df, buckets))
+    keys = [F.col("customer_bucket")] + ([_salt(salted, spread)] if salted and spread > 1 else [])
     (
         out.repartition(_write_tasks(df), *keys)
         .sortWithinPartitions("customer_bucket", "customer_id")
@@ -76,18 +77,48 @@ def write_by_day(
     """Write ``df`` under one ``day_key=yyyyMMdd`` folder per day. With
     ``replace_keys`` only the days present in ``df`` are replaced."""
     out = df.withColumn("day_key", cal.day_key(F.col("day")))
-    keys = [F.col("day_key")] + ([_salt(["customer_id"], files_per_day)] if files_per_day > 1 and "customer_id" in df.columns else [])
-    out = out.repartition(_write_tasks(df), *keys)
-    write_partitioned(out, path, ["day_key"], replace_keys=replace_keys)
+    salt = ["customer_id"] if "customer_id" in df.columns else []
+    write_partitioned(out, path, ["day_key"], replace_keys=replace_keys, files_per_key=files_per_day, salt_cols=salt)
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str], replace_keys: bool = False, fmt: str = "parquet") -> None:
+def spread_per_key(df: DataFrame, expected_keys: int | None) -> int:
+    """Tasks per key folder so that about ``expected_keys`` folders keep all
+    write tasks busy: 1 when there are more folders than tasks, more when a
+    few folders (models, shards) hold all the rows."""
+    if not expected_keys:
+        return 1
+    return max(1, -(-_write_tasks(df) // int(expected_keys)))
+
+
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    keys: list[str],
+    replace_keys: bool = False,
+    fmt: str = "parquet",
+    files_per_key: int = 1,
+    salt_cols: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    expected_keys: int | None = None,
+) -> None:
     """Write ``df`` partitioned by ``keys``.
 
-    ``replace_keys=False`` replaces the whole store (a rerun never appends);
-    ``replace_keys=True`` replaces only the key folders present in ``df`` and
-    leaves the others untouched."""
-    writer = df.write.mode("overwrite").partitionBy(*keys).format(fmt)
+    Rows are first clustered by their key folder, so a folder gets a few
+    files instead of one per task. A key that holds many rows is spread over
+    ``files_per_key`` tasks by a salt over ``salt_cols`` (by default enough
+    tasks per key to use them all when about ``expected_keys`` folders are
+    written). ``sort_by`` orders rows inside each file (a day-ordered
+    series). ``replace_keys=False`` replaces the whole store (a rerun never
+    appends); ``replace_keys=True`` replaces only the key folders present in
+    ``df`` and leaves the others untouched."""
+    spread = max(files_per_key, spread_per_key(df, expected_keys))
+    cluster = [F.col(k) for k in keys]
+    if spread > 1 and salt_cols:
+        cluster.append(_salt(salt_cols, spread))
+    out = df.repartition(_write_tasks(df), *cluster)
+    if sort_by:
+        out = out.sortWithinPartitions(*keys, *sort_by)
+    writer = out.write.mode("overwrite").partitionBy(*keys).format(fmt)
     if replace_keys:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)

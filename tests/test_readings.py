@@ -121,3 +121,9 @@ def test_kwh_conserved(spark, sf001):
     prof = profiles.profiles_from_export(spark, sf001)
     s = prof.selectExpr("aggregate(profile, cast(0 as decimal(38,6)), (a, x) -> a + cast(x as decimal(38,6))) t").agg({"t": "sum"}).first()[0]
     assert s == total
+
+
+def test_quality_report_and_load_summary(spark, odd):
+    con = duck_views(odd)
+    assert_same(ingest.reading_quality_report(spark, odd), con, ingest.READING_QUALITY_SQL)
+    assert_same(profiles.customer_load_summary(spark, odd), con, profiles.LOAD_SUMMARY_SQL)
