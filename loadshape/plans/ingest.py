@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadshape.operators import profiles as pf
 from loadshape.operators import readings as rd
 from loadshape.session import new_work_dir
 from loadshape.sources import interval_export as ix
@@ -157,3 +158,16 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = rd.classify_readings(raw_export(spark, data_dir))
     outcome = F.coalesce(F.col("reason"), F.lit("valid"))
     return classified.groupBy("shard", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+# Reference SQL (DuckDB): hourly sums and line counts of the validated readings.
+HOURLY_CONSUMPTION_SQL = (
+    "SELECT customer_id, day, hour, CAST(sum(kwh) AS DECIMAL(28,6)) AS kwh, count(*) AS n_readings FROM ("
+    + INGESTED_READINGS_SQL
+    + ") GROUP BY ALL"
+)
+
+
+def hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh and number of valid lines per customer, day and hour bucket."""
+    return pf.hourly_consumption(valid_readings(spark, data_dir))
