@@ -53,6 +53,14 @@ def date_gaps(series: DataFrame) -> DataFrame:
     return gaps.unionByName(repeats)
 
 
+def require_consecutive_days(series: DataFrame) -> None:
+    """Fail the job if any series has a break (or a day written twice); the
+    error names the first break found. Runs one Spark job over the series."""
+    gaps = date_gaps(series)
+    message = F.format_string("series %s is not consecutive: %s to %s", SERIES, F.col("prev_day").cast("string"), F.col("day").cast("string"))
+    gaps.select(F.raise_error(message).alias("failed")).limit(1).collect()
+
+
 def hourly_stats(series: DataFrame) -> DataFrame:
     """Per series and hour: the mean and the population deviation, with a
     deviation of 0 replaced by 1 so a constant hour scales to 0."""

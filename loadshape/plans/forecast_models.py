@@ -36,9 +36,13 @@ ROUTINE_LENGTHS = [3]
 ROUTINE_TOPOLOGIES = {fam: tops[:1] for fam, tops in fc.FORECAST_TOPOLOGIES.items()}
 
 
-def training_examples(series: DataFrame, lengths=fc.HISTORY_LENGTHS) -> tuple[DataFrame, DataFrame]:
+def training_examples(series: DataFrame, lengths=fc.HISTORY_LENGTHS, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Scaled examples of every series and history length, with the target's
-    one-hot calendar and the chronological split; and the scaling stats."""
+    one-hot calendar and the chronological split; and the scaling stats.
+    With ``strict`` a series with a break fails the job instead of simply
+    yielding no examples across the break."""
+    if strict:
+        fc.require_consecutive_days(series)
     days = fc.latest_per_day(series).withColumn("dn", fc.day_number(F.col("day")))
     stats = fc.hourly_stats(days)
     scaled = fc.standardize(days, stats)

@@ -119,3 +119,9 @@ EXACT = [
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 def test_jobs_match_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck_views(odd), sql)
+
+
+def test_strict_gap_check(spark):
+    fc.require_consecutive_days(linear_series(spark))
+    with pytest.raises(Exception, match="not consecutive"):
+        fc.require_consecutive_days(linear_series(spark, skip=(7,)))
