@@ -2,20 +2,23 @@
 
 One group is one (series, trial): a few hundred examples at most, one row per
 target day. Spark spreads the groups over tasks; each task trains its
-networks with fixed seeds and returns predictions for the held-out days at
-every checkpoint. Three families, all with MSE loss, RMSprop and a linear
-24-value output, and a max-norm of 3 on dense and LSTM kernels:
-
-- ``dense``: Gaussian noise 0.1 on the input, Dense(n1)-ReLU twice, the
-  calendar vectors appended, Dense(n2)-ReLU twice, dropout 0.5 after each
-  hidden layer while training;
-- ``conv``: seven unpadded 3 x 3 filters over days x hours, flattened, then
-  the dense stack with n1, n2 and n3;
-- ``lstm``: an LSTM with 17 units over the history days, the calendar
-  vectors appended, Dense(n1)-ReLU and Dense(n2)-ReLU.
+network with fixed seeds and returns predictions for every example at every
+checkpoint. All families use MSE loss, RMSprop at its usual defaults, a
+max-norm of 3 on dense and LSTM kernels and a linear 24-value output. With
+``B(n)`` = Dense(n) -> Dropout(0.5) -> ReLU, ``BN`` = batch normalisation and
+``+cal`` = the calendar vectors appended:
+
+- ``dense``: Gaussian noise 0.1, BN, B(n1), BN, B(n1), +cal, B(n2), BN,
+  B(n2), BN, output; mini-batches of 100, shuffled;
+- ``conv``: seven unpadded 3 x 3 filters over days x hours with no
+  activation, flatten, B(n1), BN, B(n2), +cal, B(n3), BN, B(n3), BN, output;
+  mini-batches of 100, shuffled;
+- ``lstm``: LSTM(17, tanh) over the history days, +cal, Dense(n1), ReLU,
+  Dense(n2), ReLU, output; one example at a time, in order.
 
 Checkpoint ``c`` (20, 40, ...) continues training the same network for ``c``
-more epochs, so checkpoint ``20 j`` has seen ``10 j (j + 1)`` epochs.
+more epochs (a tenth of that for the LSTM), so checkpoint ``20 j`` has seen
+``10 j (j + 1)`` epochs.
 """
 
 from __future__ import annotations
@@ -27,9 +30,31 @@ LSTM_UNITS = 17
 CONV_FILTERS = 7
 MAX_NORM = 3.0
 BATCH = 100
+DROPOUT = 0.5
+INPUT_NOISE = 0.1
+BN_MOMENTUM = 0.99
+BN_EPSILON = 1e-3
 
 
-class Dense:
+class Op:
+    """A layer: forward and backward passes, trainable parameters and their
+    gradients, and an optional constraint applied after each update."""
+
+    def params(self) -> list[np.ndarray]:
+        return []
+
+    grads: list[np.ndarray] = []
+
+    def constrain(self) -> None:
+        pass
+
+
+def _max_norm(w: np.ndarray) -> None:
+    norms = np.sqrt((w * w).sum(axis=0, keepdims=True))
+    w *= np.minimum(1.0, MAX_NORM / np.maximum(norms, 1e-12))
+
+
+class Dense(Op):
     def __init__(self, rng, n_in, n_out, max_norm=True):
         self.w = rng.normal(0, np.sqrt(2.0 / (n_in + n_out)), (n_in, n_out))
         self.b = np.zeros(n_out)
@@ -38,7 +63,7 @@ class Dense:
     def params(self):
         return [self.w, self.b]
 
-    def forward(self, x):
+    def forward(self, x, train):
         self.x = x
         return x @ self.w + self.b
 
@@ -48,43 +73,103 @@ class Dense:
 
     def constrain(self):
         if self.max_norm:
-            norms = np.sqrt((self.w * self.w).sum(axis=0, keepdims=True))
-            self.w *= np.minimum(1.0, MAX_NORM / np.maximum(norms, 1e-12))
+            _max_norm(self.w)
+
+
+class ReLU(Op):
+    def forward(self, x, train):
+        self.mask = x > 0
+        return x * self.mask
 
+    def backward(self, g):
+        return g * self.mask
+
+
+class Dropout(Op):
+    def __init__(self, rng, rate=DROPOUT):
+        self.rng, self.rate = rng, rate
+
+    def forward(self, x, train):
+        self.keep = (self.rng.random(x.shape) >= self.rate) / (1.0 - self.rate) if train else None
+        return x * self.keep if train else x
+
+    def backward(self, g):
+        return g if self.keep is None else g * self.keep
+
+
+class GaussianNoise(Op):
+    def __init__(self, rng, sd=INPUT_NOISE):
+        self.rng, self.sd = rng, sd
 
-class Conv3x3:
-    """Unpadded 3 x 3 convolution with no activation, via patch matrices."""
+    def forward(self, x, train):
+        return x + self.rng.normal(0, self.sd, x.shape) if train else x
+
+    def backward(self, g):
+        return g
 
-    def __init__(self, rng, filters=CONV_FILTERS):
+
+class BatchNorm(Op):
+    """Per-feature normalisation by the batch's statistics while training
+    and by running averages otherwise, then a learned scale and shift."""
+
+    def __init__(self, n):
+        self.gamma, self.beta = np.ones(n), np.zeros(n)
+        self.mean, self.var = np.zeros(n), np.ones(n)
+
+    def params(self):
+        return [self.gamma, self.beta]
+
+    def forward(self, x, train):
+        self.train = train
+        if train:
+            mu, var = x.mean(axis=0), x.var(axis=0)
+            self.mean = BN_MOMENTUM * self.mean + (1 - BN_MOMENTUM) * mu
+            self.var = BN_MOMENTUM * self.var + (1 - BN_MOMENTUM) * var
+        else:
+            mu, var = self.mean, self.var
+        self.inv = 1.0 / np.sqrt(var + BN_EPSILON)
+        self.xhat = (x - mu) * self.inv
+        return self.gamma * self.xhat + self.beta
+
+    def backward(self, g):
+        self.grads = [(g * self.xhat).sum(axis=0), g.sum(axis=0)]
+        dxhat = g * self.gamma
+        if not self.train:
+            return dxhat * self.inv
+        n = g.shape[0]
+        return self.inv / n * (n * dxhat - dxhat.sum(axis=0) - self.xhat * (dxhat * self.xhat).sum(axis=0))
+
+
+class Conv3x3(Op):
+    """Unpadded 3 x 3 convolution over (days x hours), no activation,
+    flattened; computed on patch matrices."""
+
+    def __init__(self, rng, p, filters=CONV_FILTERS):
+        self.p = p
         self.w = rng.normal(0, np.sqrt(2.0 / (9 + filters)), (9, filters))
         self.b = np.zeros(filters)
 
     def params(self):
         return [self.w, self.b]
 
-    def forward(self, x):
-        n, p, h = x.shape
-        self.shape = x.shape
-        cols = np.stack([x[:, i:p - 2 + i, j:h - 2 + j] for i in range(3) for j in range(3)], axis=-1)
-        self.cols = cols
-        return (cols @ self.w + self.b).reshape(n, -1)
+    def forward(self, x, train):
+        img = x.reshape(len(x), self.p, HOURS)
+        p, h = self.p, HOURS
+        self.cols = np.stack([img[:, i:p - 2 + i, j:h - 2 + j] for i in range(3) for j in range(3)], axis=-1)
+        return (self.cols @ self.w + self.b).reshape(len(x), -1)
 
     def backward(self, g):
-        n = g.shape[0]
         g = g.reshape(self.cols.shape[:-1] + (self.w.shape[1],))
         self.grads = [np.einsum("npqk,npqf->kf", self.cols, g), g.sum(axis=(0, 1, 2))]
         return None
 
-    def constrain(self):
-        pass
-
 
-class LSTM:
-    """One LSTM layer returning its last hidden state."""
+class LSTM(Op):
+    """One LSTM layer over the history days, returning its last hidden state."""
 
-    def __init__(self, rng, n_in, units=LSTM_UNITS):
-        self.u = units
-        self.w = rng.normal(0, np.sqrt(1.0 / (n_in + units)), (n_in, 4 * units))
+    def __init__(self, rng, p, units=LSTM_UNITS):
+        self.p, self.u = p, units
+        self.w = rng.normal(0, np.sqrt(1.0 / (HOURS + units)), (HOURS, 4 * units))
         self.r = rng.normal(0, np.sqrt(1.0 / (2 * units)), (units, 4 * units))
         self.b = np.zeros(4 * units)
         self.b[units:2 * units] = 1.0
@@ -92,32 +177,30 @@ class LSTM:
     def params(self):
         return [self.w, self.r, self.b]
 
-    def forward(self, x):
-        n, t, _ = x.shape
+    def forward(self, x, train):
+        seq = x.reshape(len(x), self.p, HOURS)
         u = self.u
-        h = np.zeros((n, u))
-        c = np.zeros((n, u))
+        h = np.zeros((len(x), u))
+        c = np.zeros((len(x), u))
         self.cache = []
-        for s in range(t):
-            z = x[:, s] @ self.w + h @ self.r + self.b
+        for s in range(self.p):
+            z = seq[:, s] @ self.w + h @ self.r + self.b
             i, f, o = (1 / (1 + np.exp(-z[:, k * u:(k + 1) * u])) for k in range(3))
             g = np.tanh(z[:, 3 * u:])
             c_new = f * c + i * g
-            h_new = o * np.tanh(c_new)
-            self.cache.append((x[:, s], h, c, i, f, o, g, c_new))
-            h, c = h_new, c_new
+            self.cache.append((seq[:, s], h, c, i, f, o, g, c_new))
+            h, c = o * np.tanh(c_new), c_new
         return h
 
     def backward(self, dh):
-        u = self.u
         gw, gr, gb = np.zeros_like(self.w), np.zeros_like(self.r), np.zeros_like(self.b)
         dc = np.zeros_like(dh)
         for xs, h_prev, c_prev, i, f, o, g, c_new in reversed(self.cache):
             tc = np.tanh(c_new)
-            do = dh * tc
             dc = dc + dh * o * (1 - tc * tc)
-            di, df, dg = dc * g, dc * c_prev, dc * i
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), do * o * (1 - o), dg * (1 - g * g)], axis=1)
+            dz = np.concatenate(
+                [dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dh * tc * o * (1 - o), dc * i * (1 - g * g)], axis=1
+            )
             gw += xs.T @ dz
             gr += h_prev.T @ dz
             gb += dz.sum(axis=0)
@@ -127,80 +210,67 @@ class LSTM:
         return None
 
     def constrain(self):
-        for m in (self.w, self.r):
-            norms = np.sqrt((m * m).sum(axis=0, keepdims=True))
-            m *= np.minimum(1.0, MAX_NORM / np.maximum(norms, 1e-12))
+        _max_norm(self.w)
+        _max_norm(self.r)
+
+
+def _block(rng, n_in, n_out) -> list[Op]:
+    """B(n): Dense(n) -> Dropout(0.5) -> ReLU."""
+    return [Dense(rng, n_in, n_out), Dropout(rng), ReLU()]
 
 
 class Forecaster:
-    """A family's network: a front end over the history, the calendar
-    vectors appended, then dense ReLU layers and a linear output."""
+    """A family's network: front layers over the history, the calendar
+    vectors appended, back layers and a linear output."""
 
     def __init__(self, family: str, widths: list[int], p: int, cal_width: int, seed: int):
-        self.rng = np.random.default_rng(seed)
-        self.family, self.p = family, p
-        rng = self.rng
+        self.rng = rng = np.random.default_rng(seed)
+        self.family = family
+        d = p * HOURS
         if family == "dense":
-            self.front = [Dense(rng, p * HOURS, widths[0]), Dense(rng, widths[0], widths[0])]
-            first, tail = widths[0], [widths[1], widths[1]]
+            n1, n2 = widths
+            self.front = [GaussianNoise(rng), BatchNorm(d), *_block(rng, d, n1), BatchNorm(n1), *_block(rng, n1, n1)]
+            width = n1
+            self.back = [*_block(rng, width + cal_width, n2), BatchNorm(n2), *_block(rng, n2, n2), BatchNorm(n2)]
+            last = n2
         elif family == "conv":
-            self.conv = Conv3x3(rng)
-            conv_out = (p - 2) * (HOURS - 2) * CONV_FILTERS
-            self.front = [Dense(rng, conv_out, widths[0]), Dense(rng, widths[0], widths[1])]
-            first, tail = widths[1], [widths[2], widths[2]]
+            n1, n2, n3 = widths
+            flat = (p - 2) * (HOURS - 2) * CONV_FILTERS
+            self.front = [Conv3x3(rng, p), *_block(rng, flat, n1), BatchNorm(n1), *_block(rng, n1, n2)]
+            width = n2
+            self.back = [*_block(rng, width + cal_width, n3), BatchNorm(n3), *_block(rng, n3, n3), BatchNorm(n3)]
+            last = n3
         else:
-            self.lstm = LSTM(rng, HOURS)
-            self.front = []
-            first, tail = LSTM_UNITS, [widths[0], widths[1]]
-        sizes = [first + cal_width] + tail
-        self.back = [Dense(rng, a, b) for a, b in zip(sizes, sizes[1:])]
-        self.out = Dense(rng, sizes[-1], HOURS)
-        self.layers = ([self.conv] if family == "conv" else []) + ([self.lstm] if family == "lstm" else [])
-        self.layers += self.front + self.back + [self.out]
-        self.state = [[np.zeros_like(p_) for p_ in layer.params()] for layer in self.layers]
-
-    def _dense_stack(self, layers, x, train, masks):
-        for layer in layers:
-            x = layer.forward(x)
-            x = np.maximum(x, 0)
-            if train and self.family == "dense":
-                keep = (self.rng.random(x.shape) >= 0.5) / 0.5
-                x = x * keep
-                masks.append((x > 0) * keep)
-            else:
-                masks.append((x > 0).astype(float))
-        return x
+            n1, n2 = widths
+            self.front = [LSTM(rng, p)]
+            width = LSTM_UNITS
+            self.back = [Dense(rng, width + cal_width, n1), ReLU(), Dense(rng, n1, n2), ReLU()]
+            last = n2
+        self.width = width
+        self.out = Dense(rng, last, HOURS)
+        self.layers = self.front + self.back + [self.out]
+        self.state = [[np.zeros_like(q) for q in layer.params()] for layer in self.layers]
 
     def forward(self, x, cal, train=False):
-        self.masks_front, self.masks_back = [], []
-        if self.family == "dense":
-            if train:
-                x = x + self.rng.normal(0, 0.1, x.shape)
-            h = self._dense_stack(self.front, x, train, self.masks_front)
-        elif self.family == "conv":
-            h = self.conv.forward(x.reshape(len(x), self.p, HOURS))
-            h = self._dense_stack(self.front, h, train, self.masks_front)
-        else:
-            h = self.lstm.forward(x.reshape(len(x), self.p, HOURS))
-        self.split = h.shape[1]
-        h = np.concatenate([h, cal], axis=1)
-        h = self._dense_stack(self.back, h, train, self.masks_back)
-        return self.out.forward(h)
+        for layer in self.front:
+            x = layer.forward(x, train)
+        x = np.concatenate([x, cal], axis=1)
+        for layer in self.back:
+            x = layer.forward(x, train)
+        return self.out.forward(x, train)
 
     def backward(self, g):
         g = self.out.backward(g)
-        for layer, mask in zip(reversed(self.back), reversed(self.masks_back)):
-            g = layer.backward(g * mask)
-        g = g[:, : self.split]
-        for layer, mask in zip(reversed(self.front), reversed(self.masks_front)):
-            g = layer.backward(g * mask)
-        if self.family == "conv":
-            self.conv.backward(g)
-        elif self.family == "lstm":
-            self.lstm.backward(g)
+        for layer in reversed(self.back):
+            g = layer.backward(g)
+        g = g[:, : self.width]
+        for layer in reversed(self.front):
+            g = layer.backward(g)
+            if g is None:
+                break
 
     def step(self, lr=0.001, rho=0.9, eps=1e-7):
-        """RMSprop with its usual defaults, then the max-norm constraint."""
+        """RMSprop, then the layer constraints."""
         for layer, acc in zip(self.layers, self.state):
             for param, grad, a in zip(layer.params(), layer.grads, acc):
                 a *= rho
@@ -209,24 +279,22 @@ class Forecaster:
             layer.constrain()
 
     def train_epochs(self, x, cal, y, epochs: int, batch: int = BATCH, shuffle: bool = True) -> float:
+        """Train ``epochs`` more epochs; returns the training MSE after them."""
         n = len(x)
-        loss = float("nan")
         for _ in range(epochs):
             order = self.rng.permutation(n) if shuffle else np.arange(n)
             for s in range(0, n, batch):
                 idx = order[s:s + batch]
                 pred = self.forward(x[idx], cal[idx], train=True)
-                diff = pred - y[idx]
-                self.backward(2.0 * diff / diff.size)
+                self.backward(2.0 * (pred - y[idx]) / pred.size)
                 self.step()
-            loss = float(np.mean((self.forward(x, cal) - y) ** 2))
-        return loss
+        return float(np.mean((self.forward(x, cal) - y) ** 2))
 
     def predict(self, x, cal):
         return self.forward(x, cal)
 
     def n_params(self) -> int:
-        return int(sum(p.size for layer in self.layers for p in layer.params()))
+        return int(sum(q.size for layer in self.layers for q in layer.params()))
 
 
 def checkpoint_epochs(label: int, step: int = 20) -> int:

@@ -22,7 +22,8 @@ def test_gradients_match_finite_differences(family, widths):
     # Biases start at zero; move them off it so no pre-activation sits
     # exactly on a ReLU kink, where finite differences are one-sided.
     for layer in model.layers:
-        layer.params()[-1][...] += rng.normal(0, 0.3, layer.params()[-1].shape)
+        if layer.params():
+            layer.params()[-1][...] += rng.normal(0, 0.3, layer.params()[-1].shape)
     pred = model.forward(x, cal)
     model.backward(2.0 * (pred - y) / pred.size)
     eps = 1e-6
@@ -60,5 +61,26 @@ def test_dense_beats_persistence_on_weekly_pattern():
     assert np.mean((pred - y[split:]) ** 2) < np.mean((persistence - y[split:]) ** 2)
 
 
+def test_batch_norm_training_gradients():
+    rng = np.random.default_rng(2)
+    bn = nn.BatchNorm(5)
+    bn.gamma[:] = rng.normal(1, 0.2, 5)
+    bn.beta[:] = rng.normal(0, 0.2, 5)
+    x = rng.normal(size=(9, 5))
+    w = rng.normal(size=(9, 5))
+
+    def loss(xv):
+        return float((bn.forward(xv, True) * w).sum())
+
+    loss(x)
+    gx = bn.backward(w)
+    eps = 1e-6
+    for i, j in [(0, 0), (3, 2), (8, 4)]:
+        xp, xm = x.copy(), x.copy()
+        xp[i, j] += eps
+        xm[i, j] -= eps
+        assert gx[i, j] == pytest.approx((loss(xp) - loss(xm)) / (2 * eps), rel=1e-5, abs=1e-8)
+
+
 def test_checkpoint_epochs():
     assert [nn.checkpoint_epochs(c) for c in (20, 40, 1000)] == [20, 60, 25500]
