@@ -32,13 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is a distributed file system path that survives the loss
-    of any executor. It is read from the session and never invented here; a
-    session without it cannot run jobs that persist intermediate tables."""
+    of any executor. It is read from the session; when the session names
+    none, the session's warehouse folder (also shared storage on a cluster)
+    holds the work under ``_loadshape_work``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder of the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loadshape_work"
     return root.rstrip("/")
 
 
