@@ -53,6 +53,50 @@ FROM ({FORECAST_EXAMPLES_SQL})
 """
 
 
+# Reference SQL (DuckDB): z-scored hours with each series' own mean and
+# population deviation (1 where it is 0).
+STANDARDIZED_SERIES_SQL = (
+    f"WITH s AS ({STAGE_SERIES_SQL}), st AS (SELECT series_id, ["
+    + ", ".join(f"avg(profile[{h}])" for h in range(1, 25))
+    + "] AS m, ["
+    + ", ".join(f"CASE WHEN stddev_pop(profile[{h}]) = 0 THEN 1.0 ELSE stddev_pop(profile[{h}]) END" for h in range(1, 25))
+    + """] AS sd FROM s GROUP BY series_id)
+SELECT s.series_id, s.line_no, s.day, [(s.profile[h] - st.m[h]) / st.sd[h] for h in range(1, 25)] AS scaled
+FROM s JOIN st USING (series_id)
+"""
+)
+
+# Reference SQL (DuckDB): persistence errors on the scored test days (p = 3).
+_SCORED_SQL = f"""
+WITH e AS ({FORECAST_EXAMPLES_SQL}),
+s AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY target_day) AS rn,
+             count(*) OVER (PARTITION BY series_id) AS m FROM e),
+t AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY target_day DESC) AS back
+      FROM s WHERE rn > floor(0.8 * m))
+"""
+
+FORECAST_ERRORS_SQL = _SCORED_SQL + """
+, d AS (SELECT series_id,
+          list_avg([(y[h] - x[48 + h]) ^ 2 for h in range(1, 25)]) AS se,
+          list_avg([abs(y[h] - x[48 + h]) for h in range(1, 25)]) AS ae,
+          list_avg([abs(y[h] - x[48 + h]) / greatest(abs(y[h]), 0.1) for h in range(1, 25)]) AS ape
+        FROM t WHERE back > 2)
+SELECT series_id, count(*) AS n_scored, avg(se) AS mse1, avg(ae) AS mae1, 100 * avg(ape) AS mape1
+FROM d GROUP BY series_id
+"""
+
+SHIFTED_FORECAST_ERRORS_SQL = _SCORED_SQL + """
+, d AS (SELECT a.series_id,
+          list_avg([(a.y[h] - b.x[48 + h]) ^ 2 for h in range(1, 25)]) AS se,
+          list_avg([abs(a.y[h] - b.x[48 + h]) for h in range(1, 25)]) AS ae,
+          list_avg([abs(a.y[h] - b.x[48 + h]) / greatest(abs(a.y[h]), 0.1) for h in range(1, 25)]) AS ape
+        FROM t a JOIN t b ON b.series_id = a.series_id AND b.target_day = a.target_day + INTERVAL 2 DAY
+        WHERE a.back > 2)
+SELECT series_id, count(*) AS n_scored, avg(se) AS mse2, avg(ae) AS mae2, 100 * avg(ape) AS mape2
+FROM d GROUP BY series_id
+"""
+
+
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stage_series(spark, data_dir)
 

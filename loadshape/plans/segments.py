@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadshape.operators import segments as seg
 from loadshape.operators import selection as sel
-from loadshape.plans.profiles import profiles_from_export
+from loadshape.plans.profiles import DAILY_PROFILES_SQL, profiles_from_export
 from loadshape.plans.stage import STAGE_ENTROPY_SQL, read_stage_entropy
 from loadshape.session import new_work_dir
 from loadshape.sources import sinks
@@ -36,6 +36,26 @@ FROM ({STAGE_ENTROPY_SQL}) WINDOW g AS (PARTITION BY pct, k1, cov2)
 """
 
 
+# Reference SQL (DuckDB): profiles of shortlisted members with their segment.
+SEGMENT_MEMBERS_SQL = (
+    "WITH p AS (" + DAILY_PROFILES_SQL + f"""),
+m AS (SELECT DISTINCT cov1, k1, pct, cov2, k2, customer_id, segment FROM customer_segments
+      WHERE (cov1, k1, pct, cov2, k2) IN (SELECT * FROM (VALUES {_SHORTLIST_VALUES})))
+SELECT m.cov1, m.k1, m.pct, m.cov2, m.k2, m.segment, m.customer_id, p.day, p.profile
+FROM m JOIN p ON p.customer_id = m.customer_id
+"""
+)
+
+# Reference SQL (DuckDB): mean daily curve per shortlisted segment and day.
+SEGMENT_SERIES_SQL = (
+    "WITH s AS (" + SEGMENT_MEMBERS_SQL + """)
+SELECT cov1, k1, pct, cov2, k2, segment, day, CAST(isodow(day) AS INT) AS dow, count(*) AS n_customers,
+       [""" + ", ".join(f"avg(profile[{h + 1}])" for h in range(24)) + """] AS profile
+FROM s GROUP BY cov1, k1, pct, cov2, k2, segment, day
+"""
+)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CUSTOMER_SEGMENTS)
 

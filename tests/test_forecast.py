@@ -125,3 +125,21 @@ def test_strict_gap_check(spark):
     fc.require_consecutive_days(linear_series(spark))
     with pytest.raises(Exception, match="not consecutive"):
         fc.require_consecutive_days(linear_series(spark, skip=(7,)))
+
+
+FLOAT_SQL = [
+    (SG.segment_members, SG.SEGMENT_MEMBERS_SQL),
+    (SG.segment_series_datasets, SG.SEGMENT_SERIES_SQL),
+    (FC.standardized_series, FC.STANDARDIZED_SERIES_SQL),
+    (FC.forecast_errors, FC.FORECAST_ERRORS_SQL),
+    (FC.shifted_forecast_errors, FC.SHIFTED_FORECAST_ERRORS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FLOAT_SQL, ids=[j.__name__ for j, _ in FLOAT_SQL])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_float_jobs_match_sql(spark, job, sql, folder):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, d), duck_views(d), sql, digits=9)
