@@ -293,8 +293,11 @@ def em_statistics(
                         continue
                     resp, ll = gm.posteriors(m.prepared.weighted_log_density(x))
                     c = m.means if cs is None else cs[mid]
-                    r_sum, s1, s2 = gm.sufficient_statistics(x, resp, c, full=m.cov_type != "d")
-                    parts.append(_long_rows(mid, r_sum, s1, s2.reshape(m.k, -1), float(ll.sum()), len(x)))
+                    full = m.cov_type != "d"
+                    r_sum, s1, s2 = gm.sufficient_statistics(x, resp, c, full=full)
+                    # A scatter matrix is symmetric: ship its upper triangle only.
+                    s2 = s2[:, np.triu_indices(m.d)[0], np.triu_indices(m.d)[1]] if full else s2
+                    parts.append(_long_rows(mid, r_sum, s1, s2, float(ll.sum()), len(x)))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
@@ -318,7 +321,8 @@ def collect_statistics(stats: DataFrame, mixtures: list[Mixture]) -> dict[int, d
     for mid, rows in pdf.groupby("model_id"):
         mix = mixtures[int(mid)]
         k, d = mix.k, mix.d
-        w = d * d if mix.cov_type != "d" else d
+        full = mix.cov_type != "d"
+        w = d * (d + 1) // 2 if full else d
         r = np.zeros(k)
         s1 = np.zeros((k, d))
         s2 = np.zeros((k, w))
@@ -332,6 +336,12 @@ def collect_statistics(stats: DataFrame, mixtures: list[Mixture]) -> dict[int, d
         s1[comp[sel], idx[sel]] = val[sel]
         sel = stat == STAT_S2
         s2[comp[sel], idx[sel]] = val[sel]
+        if full:
+            iu = np.triu_indices(d)
+            mats = np.zeros((k, d, d))
+            mats[:, iu[0], iu[1]] = s2
+            mats[:, iu[1], iu[0]] = s2
+            s2 = mats.reshape(k, d * d)
         sel = stat == STAT_LL
         ll = dict(zip(idx[sel].tolist(), val[sel].tolist()))
         shaped[int(mid)] = {"r": r, "s1": s1, "s2": s2, "ll": ll.get(0, 0.0), "n": int(round(ll.get(1, 0)))}
