@@ -114,15 +114,39 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.ingest_readings(raw_export(spark, data_dir))
 
 
+INGEST_STORE_SCHEMA = (
+    "shard string, line_no bigint, customer_id string, day date, hour int, kwh decimal(18,6), "
+    "reading_datetime string, general_supply_kwh string, reason string, kind string, customer_bucket int"
+)
+
+
 def ingest_interval_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every export line, quarantine the invalid ones with their
-    reason, and store the bucketed readings by customer bucket so one
-    customer can be read alone. Returns the stored readings."""
+    """Validate every export line in one pass and store the outcome: valid
+    lines as bucketed readings, invalid ones with their raw fields and reason.
+    The store is partitioned by ``kind`` ('reading' or 'reject') and customer
+    bucket, so the quarantine and one customer's readings are each read by
+    pruning folders. Returns the stored readings."""
     work = new_work_dir(spark, "ingest")
-    raw = raw_export(spark, data_dir)
-    sinks.write_partitioned(rd.reading_rejects(raw), f"{work}/rejects", ["shard"])
-    sinks.write_by_customer(rd.ingest_readings(raw), f"{work}/readings", salt_cols=("shard", "line_no"))
-    return spark.read.parquet(f"{work}/readings").select(*rd.INGESTED_COLUMNS)
+    classified = rd.classify_readings(raw_export(spark, data_dir))
+    valid = F.col("reason").isNull()
+    both = classified.select(
+        "shard",
+        "line_no",
+        "customer_id",
+        F.col("_day").alias("day"),
+        F.col("_hour").cast("int").alias("hour"),
+        F.col("_kwh").alias("kwh"),
+        F.when(~valid, F.col("reading_datetime")).alias("reading_datetime"),
+        F.when(~valid, F.col("general_supply_kwh")).alias("general_supply_kwh"),
+        "reason",
+        F.when(valid, F.lit("reading")).otherwise(F.lit("reject")).alias("kind"),
+        sinks.customer_bucket(F.col("customer_id")).alias("customer_bucket"),
+    )
+    sinks.write_partitioned(
+        both, f"{work}/lines", ["kind", "customer_bucket"], salt_cols=["shard", "line_no"], expected_keys=2 * sinks.DEFAULT_CUSTOMER_BUCKETS
+    )
+    stored = sinks.read_partitioned(spark, f"{work}/lines", INGEST_STORE_SCHEMA)
+    return stored.filter(F.col("kind") == "reading").select(*rd.INGESTED_COLUMNS)
 
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
