@@ -10,7 +10,9 @@ path-prefix filter is pushed to the Parquet reader."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.functions import text as tx
@@ -18,6 +20,26 @@ from loadshape.functions import text as tx
 HOURS = 24
 
 
+def stage_lines_from_files(spark: SparkSession, root: str, pattern: str = "**/*.csv") -> DataFrame:
+    """Text lines of the stage files under ``root`` as ``(path, line_no,
+    line)``: ``path`` relative to ``root`` (so its first folder names the
+    layout), ``line_no`` from 1. Each file is read whole by one task; stage
+    files hold one customer or one model each, so a file stays small."""
+    files = spark.read.text(
+        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern.rsplit("/", 1)[-1]
+    ).select(F.col("_metadata.file_path").alias("file"), "value")
+    base = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("file"), r"^.*?" + _escape(base.split("://", 1)[-1]), "")
+    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
+    return files.select(rel.alias("path"), F.posexplode(lines).alias("pos", "line")).select(
+        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
+def _escape(text: str) -> str:
+    return re.escape(text)
+
+
 def _lines(stage: DataFrame, prefix: str) -> DataFrame:
     """Non-empty trimmed lines of the files under ``prefix`` with their fields."""
     trimmed = stage.filter(F.col("path").startswith(prefix)).select(

@@ -75,3 +75,23 @@ def test_csv_report_flattens_arrays(spark, tmp_path):
     sinks.write_csv_report(df, path, "position")
     lines = [r.value for r in spark.read.text(path).collect()]
     assert lines == ["position,v", '1,[0.5]', '2,"[1.0, 2.5]"']
+
+
+def test_stage_lines_from_files(spark, tmp_path):
+    from loadshape.sources import stage_files as sf
+
+    # Stage files made up for the test, in two layouts.
+    (tmp_path / "labels" / "000").mkdir(parents=True)
+    (tmp_path / "labels" / "000" / "d-0004.csv").write_text("1001,3\n1001,3\r\n1002,0\n")
+    (tmp_path / "entropy").mkdir()
+    (tmp_path / "entropy" / "entropy.csv").write_text("075,0154,d,0004,0.012300\n")
+    lines = sf.stage_lines_from_files(spark, str(tmp_path))
+    got = sorted((r.path, r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("entropy/entropy.csv", 1, "075,0154,d,0004,0.012300"),
+        ("labels/000/d-0004.csv", 1, "1001,3"),
+        ("labels/000/d-0004.csv", 2, "1001,3\r"),
+        ("labels/000/d-0004.csv", 3, "1002,0"),
+    ]
+    labels = sf.read_stage_labels(lines).collect()
+    assert sorted((r.customer_id, r.cluster) for r in labels) == [("1001", 3), ("1001", 3), ("1002", 0)]
