@@ -113,6 +113,20 @@ def run_stream(
         return False
 
 
+def start_stream(spark: SparkSession, source_dir: str, root: str, outputs: StreamOutputs, interval: str = "1 minute"):
+    """Keep the stores current indefinitely: a micro-batch every ``interval``
+    over the files that arrived since the last one. Returns the running
+    ``StreamingQuery``; stopping and restarting it resumes from the
+    checkpoint under ``root/_checkpoint``."""
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    return (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, root, outputs))
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def stream_profiles(spark: SparkSession, root: str) -> DataFrame:
     return inc.stored_profiles(spark, root)
 
