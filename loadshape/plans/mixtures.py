@@ -136,7 +136,12 @@ def score_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     (summed row entropies over customers x k2). Posteriors are written per
     model key and the entropies as one zero-padded text line per model."""
     work = new_work_dir(spark, "segment_scores")
-    scored = materialize(_segment_scores(spark, data_dir, "posterior"), f"{work}/posteriors")
+    n_models = _level2(spark, data_dir).select(*LEVEL2_KEY).distinct().count()
+    sinks.write_partitioned(
+        _segment_scores(spark, data_dir, "posterior"), f"{work}/posteriors", LEVEL2_KEY, salt_cols=["customer_id"], expected_keys=n_models
+    )
+    schema = "customer_id string, posterior array<double>, log_likelihood double, cov1 string, k1 int, pct int, cov2 string, k2 int"
+    scored = sinks.read_partitioned(spark, f"{work}/posteriors", schema)
     per_model = scored.groupBy(*LEVEL2_KEY).agg(
         (F.sum(row_entropy(F.col("posterior"))) / (F.count(F.lit(1)) * F.col("k2"))).alias("entropy")
     )
