@@ -76,12 +76,15 @@ def model_bytes(models: DataFrame) -> int:
     return int(total or 0)
 
 
-def collect_mixtures(models: DataFrame, key_cols: list[str], cov_col: str, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> list[Mixture]:
+def collect_mixtures(
+    models: DataFrame, key_cols: list[str], cov_col: str, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, size: int | None = None
+) -> list[Mixture]:
     """Collect model parameters (one row per component) into mixtures.
 
-    Refuses to collect more than ``max_bytes``; callers go through
-    ``model_chunks`` when the models may be larger."""
-    size = model_bytes(models)
+    Refuses to collect more than ``max_bytes`` (``size`` when the caller
+    already measured it); callers go through ``model_chunks`` when the models
+    may be larger."""
+    size = model_bytes(models) if size is None else size
     if size > max_bytes:
         raise ValueError(f"model parameters take {size} bytes, above the broadcast limit of {max_bytes}")
     rows = models.select(*key_cols, F.col(cov_col).alias("_cov_type"), "component", "weight", "mean", "cov").collect()
@@ -225,8 +228,9 @@ def score_rows(
 def score_in_chunks(models: DataFrame, key_cols: list[str], cov_col: str, score, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Run ``score(mixtures)`` for chunks of the model table that each fit the
     broadcast limit, and union the results."""
-    if model_bytes(models) <= max_bytes:
-        return score(collect_mixtures(models, key_cols, cov_col, max_bytes))
+    size = model_bytes(models)
+    if size <= max_bytes:
+        return score(collect_mixtures(models, key_cols, cov_col, max_bytes, size))
     parts = [score(collect_mixtures(c, key_cols, cov_col, max_bytes)) for c in model_chunks(models, key_cols, max_bytes)]
     out = parts[0]
     for p in parts[1:]:
