@@ -16,6 +16,9 @@ max-norm of 3 on dense and LSTM kernels and a linear 24-value output. With
 - ``lstm``: LSTM(17, tanh) over the history days, +cal, Dense(n1), ReLU,
   Dense(n2), ReLU, output; one example at a time, in order.
 
+Networks compute in float32 by default (``dtype``), the usual precision for
+such training; tests check gradients in float64.
+
 Checkpoint ``c`` (20, 40, ...) continues training the same network for ``c``
 more epochs (a tenth of that for the LSTM), so checkpoint ``20 j`` has seen
 ``10 j (j + 1)`` epochs.
@@ -90,7 +93,7 @@ class Dropout(Op):
         self.rng, self.rate = rng, rate
 
     def forward(self, x, train):
-        self.keep = (self.rng.random(x.shape) >= self.rate) / (1.0 - self.rate) if train else None
+        self.keep = ((self.rng.random(x.shape) >= self.rate) / (1.0 - self.rate)).astype(x.dtype) if train else None
         return x * self.keep if train else x
 
     def backward(self, g):
@@ -102,7 +105,7 @@ class GaussianNoise(Op):
         self.rng, self.sd = rng, sd
 
     def forward(self, x, train):
-        return x + self.rng.normal(0, self.sd, x.shape) if train else x
+        return x + self.rng.normal(0, self.sd, x.shape).astype(x.dtype) if train else x
 
     def backward(self, g):
         return g
@@ -180,8 +183,8 @@ class LSTM(Op):
     def forward(self, x, train):
         seq = x.reshape(len(x), self.p, HOURS)
         u = self.u
-        h = np.zeros((len(x), u))
-        c = np.zeros((len(x), u))
+        h = np.zeros((len(x), u), dtype=x.dtype)
+        c = np.zeros((len(x), u), dtype=x.dtype)
         self.cache = []
         for s in range(self.p):
             z = seq[:, s] @ self.w + h @ self.r + self.b
@@ -223,8 +226,9 @@ class Forecaster:
     """A family's network: front layers over the history, the calendar
     vectors appended, back layers and a linear output."""
 
-    def __init__(self, family: str, widths: list[int], p: int, cal_width: int, seed: int):
+    def __init__(self, family: str, widths: list[int], p: int, cal_width: int, seed: int, dtype=np.float32):
         self.rng = rng = np.random.default_rng(seed)
+        self.dtype = dtype
         self.family = family
         d = p * HOURS
         if family == "dense":
@@ -249,9 +253,15 @@ class Forecaster:
         self.width = width
         self.out = Dense(rng, last, HOURS)
         self.layers = self.front + self.back + [self.out]
+        for layer in self.layers:
+            for name in ("w", "b", "r", "gamma", "beta", "mean", "var"):
+                if hasattr(layer, name):
+                    setattr(layer, name, getattr(layer, name).astype(dtype))
         self.state = [[np.zeros_like(q) for q in layer.params()] for layer in self.layers]
 
     def forward(self, x, cal, train=False):
+        x = np.asarray(x, dtype=self.dtype)
+        cal = np.asarray(cal, dtype=self.dtype)
         for layer in self.front:
             x = layer.forward(x, train)
         x = np.concatenate([x, cal], axis=1)
@@ -286,7 +296,7 @@ class Forecaster:
             for s in range(0, n, batch):
                 idx = order[s:s + batch]
                 pred = self.forward(x[idx], cal[idx], train=True)
-                self.backward(2.0 * (pred - y[idx]) / pred.size)
+                self.backward((2.0 * (pred - y[idx]) / pred.size).astype(self.dtype))
                 self.step()
         return float(np.mean((self.forward(x, cal) - y) ** 2))
 

@@ -18,7 +18,7 @@ def test_gradients_match_finite_differences(family, widths):
     x = rng.normal(size=(n, p * 24))
     cal = rng.integers(0, 2, size=(n, cal_w)).astype(float)
     y = rng.normal(size=(n, 24))
-    model = nn.Forecaster(family, widths, p, cal_w, seed=1)
+    model = nn.Forecaster(family, widths, p, cal_w, seed=1, dtype=np.float64)
     # Biases start at zero; move them off it so no pre-activation sits
     # exactly on a ReLU kink, where finite differences are one-sided.
     for layer in model.layers:
