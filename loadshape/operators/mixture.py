@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.functions import gaussian as gm
+from loadshape.session import ship_package
 
 MODEL_KEY = ["level", "cov1", "k1", "pct", "cov2", "k2"]
 MODEL_COLUMNS = MODEL_KEY + ["component", "weight", "mean", "cov"]
@@ -178,6 +179,7 @@ def score_rows(
     """
     match = match or {}
     spark = df.sparkSession
+    ship_package(spark)
     for m in mixtures:
         m.prepare()
     bc = spark.sparkContext.broadcast(mixtures)
@@ -273,6 +275,7 @@ def em_statistics(
     unless ``centers`` is given), plus each model's log-likelihood and row
     count under the current parameters. Summed by Spark per key."""
     match = match or {}
+    ship_package(df.sparkSession)
     for m in mixtures:
         m.prepare()
     bc = df.sparkSession.sparkContext.broadcast((mixtures, centers))

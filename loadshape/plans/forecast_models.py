@@ -24,7 +24,7 @@ from loadshape.operators import segments as seg
 from loadshape.plans.profiles import profiles_from_export
 from loadshape.plans.segments import customer_segments
 from loadshape.plans.stage import read_stage_series
-from loadshape.session import materialize, new_work_dir
+from loadshape.session import materialize, new_work_dir, ship_package
 
 SERIES = "series_id"
 TRIAL = [SERIES, "family", "p", "topology"]
@@ -120,6 +120,7 @@ def train_and_predict(series: DataFrame, families=None, lengths=fc.HISTORY_LENGT
                       checkpoints=DEFAULT_CHECKPOINTS) -> tuple[DataFrame, DataFrame]:
     """Predictions (kWh) of every trial and checkpoint for every example,
     with the actual kWh, and the scaling statistics."""
+    ship_package(series.sparkSession)
     tops = {f: t for f, t in topologies.items() if families is None or f in families}
     examples, stats = training_examples(series, lengths)
     trials = fc.trial_grid(series.select(SERIES).distinct(), lengths, tops)

@@ -3,7 +3,10 @@ folder every job writes its stores under, and lineage cutting."""
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +69,29 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     whole upstream plan."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``loadshape`` importable in executors' Python workers.
+
+    The NumPy kernels (mixture scoring, EM statistics, forecasters) run in
+    Python workers, which unpickle references to this package. The package
+    sources are zipped once per application on the driver and handed to
+    ``SparkContext.addPyFile``, which distributes them to every executor."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="loadshape-pyfiles-"), "loadshape.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
