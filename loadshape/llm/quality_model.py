@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.llm.labelled import training_sample
+from loadshape.llm.labelled import fit_on_sample
 from loadshape.llm.textblocks import IS_SPACE, mixed, span_codes, text_blocks, word_spans
 from loadshape.session import ship_package
 
@@ -107,7 +107,7 @@ def scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, most: int = 2500) -> tuple[np.ndarray, float]:
     """Train on up to ``most`` labelled documents of each class."""
-    return train(training_sample(documents, labels, "quality", most))
+    return fit_on_sample(documents, labels, "quality", most, train)
 
 
 def quality_score(text: str, weights: np.ndarray, bias: float) -> Column:

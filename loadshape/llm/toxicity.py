@@ -12,12 +12,13 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from sys import intern
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.llm.labelled import training_sample
+from loadshape.llm.labelled import fit_on_sample
 from loadshape.session import ship_package
 
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -139,16 +140,36 @@ def text_score(automaton: Automaton, text: str) -> float:
     return 1 - math.exp(-sum(hit_weight(words, i, found[words[i]], hits) for i in hits))
 
 
-def _forms(text: str) -> set[tuple[str, bool]]:
-    """Every word of a text, and every stem its words begin with."""
-    words = {"".join(c for c in word if c.isalpha()) for word in set(text.lower().split())}
-    return {(word, False) for word in words if len(word) > 3} | {
-        (word[:n], True) for word in words for n in STEM_LENGTHS if n < len(word)
-    }
+def _words(text: str) -> frozenset[str]:
+    return frozenset(intern("".join(c for c in word if c.isalpha())) for word in set(text.lower().split()))
 
 
-def _mostly_copies(texts: list[set[tuple[str, bool]]]) -> bool:
-    """Whether most texts share over a third of their forms with the next one."""
+def _forms(words: frozenset[str]) -> Iterator[tuple[str, bool]]:
+    """Every word of a text, and every stem that its words begin with."""
+    for word in words:
+        if len(word) >= STEM_LENGTHS.start:
+            yield word, False
+        for n in range(STEM_LENGTHS.start, min(len(word), STEM_LENGTHS.stop)):
+            yield word[:n], True
+
+
+def _frequent_forms(texts: list[frozenset[str]], least: int) -> dict[tuple[str, bool], int]:
+    """Forms in at least ``least`` texts. A form is counted only if the stem one
+    letter shorter is frequent, so rare forms take no memory."""
+    frequent: dict[tuple[str, bool], int] = {}
+    for n in STEM_LENGTHS:
+        known = n == STEM_LENGTHS.start
+        level: Counter = Counter()
+        for words in texts:
+            stems = {word[:n] for word in words if len(word) > n and (known or (word[: n - 1], True) in frequent)}
+            level.update([(stem, True) for stem in stems])
+            level.update([(word, False) for word in words if len(word) == n and (known or (word[:-1], True) in frequent)])
+        frequent |= {form: count for form, count in level.items() if count >= least}
+    return frequent
+
+
+def _mostly_copies(texts: list[frozenset[str]]) -> bool:
+    """Whether most texts share over a third of their words with the next one."""
     pairs = list(zip(texts, texts[1:], strict=False))
     return 2 * sum(3 * len(a & b) > len(a | b) for a, b in pairs) > len(pairs)
 
@@ -160,21 +181,22 @@ def learn_terms(sample: list[tuple[str, int]]) -> list[Term]:
     than chance allows and hardly in others. Candidates are taken by how many
     toxic texts they explain, each text counting half as much for every term
     it already has, so words that merely share a text with an insult add
-    nothing; nor do words of a text that has many near copies. Among forms that explain the same texts the longest wins. Terms
-    of five letters or more allow an edit, unless clean texts have a word that
-    close."""
-    toxic, clean = [_forms(t) for t, y in sample if y], [t for t, y in sample if not y]
-    share = max(len(toxic), 1) / max(len(sample), 1)
-    counts = Counter(form for forms in toxic for form in forms)
-    enough = max(3, math.ceil(math.log(1e6) / -math.log(min(share, 0.5)))) if toxic else 0
-    counts = {form: n for form, n in counts.items() if n >= enough}
+    nothing; nor do words of a text that has many near copies. Among forms that
+    explain the same texts the longest wins. Terms of five letters or more
+    allow an edit, unless clean texts have a word that close."""
+    toxic, clean = [_words(t) for t, y in sample if y], [t for t, y in sample if not y]
+    if not toxic:
+        return []
+    share = len(toxic) / len(sample)
+    enough = max(3, math.ceil(math.log(1e6) / -math.log(min(share, 0.5))))
+    counts = _frequent_forms(toxic, enough)
     others: Counter = Counter()
     for text in clean:
-        others.update(_forms(text) & counts.keys())
+        others.update({form for form in _forms(_words(text)) if form in counts})
     counts = {form: n for form, n in counts.items() if others[form] * share <= 0.02 * n * (1 - share)}
     texts: dict[tuple[str, bool], list[int]] = {form: [] for form in counts}
-    for i, forms in enumerate(toxic):
-        for form in forms & counts.keys():
+    for i, words in enumerate(toxic):
+        for form in {form for form in _forms(words) if form in counts}:
             texts[form].append(i)
     worth, least = [1.0] * len(toxic), max(1.5, enough / 4)
     chosen: list[tuple[str, bool]] = []
@@ -204,7 +226,7 @@ def learn_terms(sample: list[tuple[str, int]]) -> list[Term]:
 
 def fit_lexicon(documents: DataFrame, labels: DataFrame, most: int = 2000) -> list[Term]:
     """Learn the terms from up to ``most`` toxic and ``most`` other labelled documents."""
-    return learn_terms(training_sample(documents, labels, "toxic", most))
+    return fit_on_sample(documents, labels, "toxic", most, learn_terms)
 
 
 def toxicity_score(text: str, terms: list[Term]) -> Column:
