@@ -57,11 +57,11 @@ def mix_sources(
     sized = keyed(documents.select("doc_id", "source", "text")).select("doc_id", "source", TEXT_KEY, size.alias("size"))
     totals = running_totals(sized, F.col("size"), by="source", seed=seed)
     budgets = source_budgets(
-        totals.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size")), weights, most_epochs
+        totals.groupBy("source").agg(F.sum(F.col("size") * F.col("_copies")).alias("source_size")), weights, most_epochs
     ).withColumnRenamed("source", "_source")
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
-    rest = budget - passes * F.col("source_size") - F.col("before")
+    rest = budget - passes * F.col("source_size") - F.col("_before")
     return (
         each_copy(totals)
         .join(budgets, F.col("source").eqNullSafe(F.col("_source")))

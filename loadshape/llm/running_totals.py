@@ -16,41 +16,41 @@ SLICE_BITS = 12
 def running_totals(rows: DataFrame, weight: Column, by: str | None = None, seed: int = 0) -> DataFrame:
     """One row per distinct row of ``rows``, with four more columns.
 
-    ``copies`` counts the identical rows, ``weight`` is the value of one of
-    them, ``before`` sums the weights of all rows ahead of the first copy in
-    the random order of its group, and ``total`` sums the whole group. ``by``
+    ``_copies`` counts the identical rows, ``_weight`` is the value of one of
+    them, ``_before`` sums the weights of all rows ahead of the first copy in
+    the random order of its group, and ``_total`` sums the whole group. ``by``
     names the grouping column (null is a group of its own); without it all
     rows are one group. Every table gives the same order on every run."""
     columns = rows.columns
     group = F.col(by) if by else F.lit(0)
     distinct = (
         rows.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("weight", weight.cast("long"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_weight", weight.cast("long"))
         .withColumn("_key", F.xxhash64(F.lit(seed), *columns))
         .withColumn("_slice", F.shiftrightunsigned("_key", 64 - SLICE_BITS))
         .withColumn("_group", group)
     )
-    slices = distinct.groupBy("_group", "_slice").agg(F.sum(F.col("weight") * F.col("copies")).alias("_in_slice"))
+    slices = distinct.groupBy("_group", "_slice").agg(F.sum(F.col("_weight") * F.col("_copies")).alias("_in_slice"))
     whole = Window.partitionBy("_group")
     slices = slices.select(
         F.col("_group").alias("_of"),
         F.col("_slice").alias("_at"),
         (F.sum("_in_slice").over(whole.orderBy("_slice")) - F.col("_in_slice")).alias("_ahead"),
-        F.sum("_in_slice").over(whole).alias("total"),
+        F.sum("_in_slice").over(whole).alias("_total"),
     )
     inside = Window.partitionBy("_group", "_slice").orderBy("_key", *columns)
-    own = F.col("weight") * F.col("copies")
+    own = F.col("_weight") * F.col("_copies")
     return (
         distinct.withColumn("_within", F.sum(own).over(inside.rowsBetween(Window.unboundedPreceding, 0)) - own)
         .join(slices, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_slice") == F.col("_at")))
-        .withColumn("before", F.col("_ahead") + F.col("_within"))
-        .select(*columns, "copies", "weight", "before", "total")
+        .withColumn("_before", F.col("_ahead") + F.col("_within"))
+        .select(*columns, "_copies", "_weight", "_before", "_total")
     )
 
 
 def each_copy(totals: DataFrame) -> DataFrame:
-    """Give every copy its own row again, with ``copy`` from 0 and its own ``before``."""
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).withColumn(
-        "before", F.col("before") + F.col("copy") * F.col("weight")
+    """Give every copy its own row again, with ``_copy`` from 0 and its own ``_before``."""
+    return totals.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))).withColumn(
+        "_before", F.col("_before") + F.col("_copy") * F.col("_weight")
     )

@@ -59,13 +59,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     without gaps. The row number depends on the row's own values and on the
     table, never on partitioning: pass the columns that identify a row, not
     long texts. Identical rows take neighbouring row numbers; null values are
-    values like any other; an empty table gives an empty result."""
+    values like any other; an empty table gives an
+    empty result. Columns of ``rows`` with the names of new ones are replaced."""
+    rows = rows.drop("row_number", "shard", "slot")
     columns = rows.columns
     numbered = each_copy(running_totals(rows, F.lit(1), seed=seed))
-    place = permuted(F.col("before"), F.col("total"), seed)
+    place = permuted(F.col("_before"), F.col("_total"), seed)
     return numbered.withColumn("_place", place).select(
         *columns,
-        F.col("before").alias("row_number"),
+        F.col("_before").alias("row_number"),
         (F.col("_place") % shards).cast("int").alias("shard"),
         F.floor(F.col("_place") / shards).cast("long").alias("slot"),
     )
