@@ -61,7 +61,7 @@ def parse_double(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """The value of an unsigned (possibly zero-padded) integer text, or null."""
-    return F.when(is_unsigned_int(c) & (F.length(c) <= 9), c.try_cast("int"))
+    return F.when(is_unsigned_int(c), c.try_cast("int"))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:

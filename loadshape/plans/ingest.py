@@ -77,9 +77,6 @@ WHERE NOT (customer_id = 'CUSTOMER_ID' AND reading_datetime = 'READING_DATETIME'
 """
 
 
-# Files per shard folder in shard-partitioned stores, so one shard's lines
-# are written by several tasks.
-SHARD_FILES = 4
 READINGS_STORE_SCHEMA = "line_no bigint, customer_id string, day date, hour int, kwh decimal(18,6), shard string"
 REJECTS_STORE_SCHEMA = (
     "line_no bigint, customer_id string, reading_datetime string, general_supply_kwh string, reason string, shard string"
@@ -143,8 +140,7 @@ def ingest_interval_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         sinks.customer_bucket(F.col("customer_id")).alias("customer_bucket"),
     )
     sinks.write_partitioned(
-        both, f"{work}/lines", ["kind", "customer_bucket"], salt_cols=["shard", "line_no"], expected_keys=2 * sinks.DEFAULT_CUSTOMER_BUCKETS
-    )
+        both, f"{work}/lines", ["kind", "customer_bucket"])
     stored = sinks.read_partitioned(spark, f"{work}/lines", INGEST_STORE_SCHEMA)
     return stored.filter(F.col("kind") == "reading").select(*rd.INGESTED_COLUMNS)
 
@@ -158,9 +154,13 @@ def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_shards(raw: DataFrame, store: str, first: int = -1, last: int = -1) -> None:
     """Ingest the shards numbered ``first`` to ``last`` (negative = open) into a
-    store partitioned by shard, replacing earlier output of those shards only."""
+    store partitioned by shard, replacing earlier output of those shards only.
+
+    Each selected shard also gets a row without a line number, so its folder is
+    replaced even if none of its lines is valid; ``read_store`` leaves it out."""
     selected = ix.select_shards(raw, first, last)
-    sinks.write_partitioned(rd.ingest_readings(selected), store, ["shard"], replace_keys=True, salt_cols=["line_no"], files_per_key=SHARD_FILES)
+    readings = rd.ingest_readings(selected).unionByName(selected.select("shard").distinct(), allowMissingColumns=True)
+    sinks.write_partitioned(readings, store, ["shard"], replace_keys=True)
 
 
 def ingest_shard_range(spark: SparkSession, data_dir: str, first: int = 2, last: int = 2) -> DataFrame:
@@ -173,7 +173,8 @@ def ingest_shard_range(spark: SparkSession, data_dir: str, first: int = 2, last:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Read a shard-partitioned readings store; shard folders keep their text."""
-    return sinks.read_partitioned(spark, store, READINGS_STORE_SCHEMA).select(*rd.INGESTED_COLUMNS)
+    stored = sinks.read_partitioned(spark, store, READINGS_STORE_SCHEMA)
+    return stored.where("line_no is not null").select(*rd.INGESTED_COLUMNS)
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

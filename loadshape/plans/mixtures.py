@@ -72,8 +72,7 @@ def label_days(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "day_labels")
     models = _level1(spark, data_dir)
     labels = label_profiles(profiles_from_export(spark, data_dir), models)
-    n_models = models.select(*LEVEL1_KEY).distinct().count()
-    sinks.write_partitioned(labels, f"{work}/labels", LEVEL1_KEY, salt_cols=["customer_id", "day"], expected_keys=n_models)
+    sinks.write_partitioned(labels, f"{work}/labels", LEVEL1_KEY)
     return sinks.read_partitioned(spark, f"{work}/labels", "customer_id string, day date, cluster int, cov1 string, k1 int").select(
         "cov1", "k1", "customer_id", "day", "cluster"
     )
@@ -136,10 +135,8 @@ def score_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     (summed row entropies over customers x k2). Posteriors are written per
     model key and the entropies as one zero-padded text line per model."""
     work = new_work_dir(spark, "segment_scores")
-    n_models = _level2(spark, data_dir).select(*LEVEL2_KEY).distinct().count()
     sinks.write_partitioned(
-        _segment_scores(spark, data_dir, "posterior"), f"{work}/posteriors", LEVEL2_KEY, salt_cols=["customer_id"], expected_keys=n_models
-    )
+        _segment_scores(spark, data_dir, "posterior"), f"{work}/posteriors", LEVEL2_KEY)
     schema = "customer_id string, posterior array<double>, log_likelihood double, cov1 string, k1 int, pct int, cov2 string, k2 int"
     scored = sinks.read_partitioned(spark, f"{work}/posteriors", schema)
     per_model = scored.groupBy(*LEVEL2_KEY).agg(
@@ -159,8 +156,7 @@ def classify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     model, written per model key."""
     work = new_work_dir(spark, "customer_labels")
     labels = _segment_scores(spark, data_dir, "label").withColumnRenamed("cluster", "segment")
-    n_models = _level2(spark, data_dir).select(*LEVEL2_KEY).distinct().count()
-    sinks.write_partitioned(labels, f"{work}/labels", LEVEL2_KEY, salt_cols=["customer_id"], expected_keys=n_models)
+    sinks.write_partitioned(labels, f"{work}/labels", LEVEL2_KEY)
     schema = "customer_id string, segment int, cov1 string, k1 int, pct int, cov2 string, k2 int"
     return sinks.read_partitioned(spark, f"{work}/labels", schema).select(*LEVEL2_KEY, "customer_id", "segment")
 

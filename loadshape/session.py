@@ -4,6 +4,7 @@ folder every job writes its stores under, and lineage cutting."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -32,25 +33,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+_LOCAL_ROOT: list[str] = []
 
-    On a cluster this is a distributed file system path that survives the loss
-    of any executor. It is read from the session; when the session names
-    none, the session's warehouse folder (also shared storage on a cluster)
-    holds the work under ``_loadshape_work``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loadshape_work"
-    return root.rstrip("/")
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    On a cluster this is a path that the driver and all executors share and
+    that survives the loss of any executor; without the setting a job fails at
+    once. A local session, whose executors are the driver, gets a temporary
+    folder instead."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not _LOCAL_ROOT:
+        _LOCAL_ROOT.append(tempfile.mkdtemp(prefix="loadshape-"))
+    return _LOCAL_ROOT[0]
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
@@ -77,7 +77,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``loadshape`` importable in executors' Python workers.
 
-    The NumPy kernels (mixture scoring, EM statistics, forecasters) run in
+    The NumPy kernels (mixture scoring, EM statistics) run in
     Python workers, which unpickle references to this package. The package
     sources are zipped once per application on the driver and handed to
     ``SparkContext.addPyFile``, which distributes them to every executor."""

@@ -7,10 +7,8 @@
 - ``write_partitioned``: a result keyed by parameter columns; ``replace_keys``
   swaps in only the partitions present in the data (dynamic overwrite).
 
-A hot key (one meter, one day, one model) can be spread over several files by
-a salt (``files_per_bucket`` / ``files_per_day`` above 1), so no single task
-has to write it all; size it to the data, since every key folder gets that
-many files."""
+Rows are rebalanced by key before a write, so adaptive execution gives a hot key
+(one meter, one day, one model) several tasks and files."""
 
 from __future__ import annotations
 
@@ -21,43 +19,16 @@ from pyspark.sql import functions as F
 from loadshape.functions import calendar as cal
 
 DEFAULT_CUSTOMER_BUCKETS = 64
-DEFAULT_FILES_PER_PARTITION = 1
 
 
 def customer_bucket(customer_id: F.Column, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(buckets)).cast("int")
 
 
-def _write_tasks(df: DataFrame) -> int:
-    """Tasks for a partitioned write: the session's shuffle width. Given
-    explicitly so adaptive execution does not fold a write of many key
-    folders into one task."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salt(cols: list[str], files: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files))
-
-
-def write_by_customer(
-    df: DataFrame,
-    path: str,
-    buckets: int = DEFAULT_CUSTOMER_BUCKETS,
-    files_per_bucket: int = DEFAULT_FILES_PER_PARTITION,
-    salt_cols: tuple[str, ...] = ("day",),
-) -> None:
+def write_by_customer(df: DataFrame, path: str, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> None:
     """Overwrite ``path`` with ``df`` partitioned by ``customer_bucket``."""
     out = df.withColumn("customer_bucket", customer_bucket(F.col("customer_id"), buckets))
-    salted = [c for c in salt_cols if c in df.columns]
-    spread = max(files_per_bucket, spread_per_key(df, buckets))
-    keys = [F.col("customer_bucket")] + ([_salt(salted, spread)] if salted and spread > 1 else [])
-    (
-        out.repartition(_write_tasks(df), *keys)
-        .sortWithinPartitions("customer_bucket", "customer_id")
-        .write.mode("overwrite")
-        .partitionBy("customer_bucket")
-        .parquet(path)
-    )
+    write_partitioned(out, path, ["customer_bucket"], sort_by=["customer_id"])
 
 
 def read_customer(spark: SparkSession, path: str, customer_id: str, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> DataFrame:
@@ -71,23 +42,12 @@ def read_customer(spark: SparkSession, path: str, customer_id: str, buckets: int
 def write_by_day(
     df: DataFrame,
     path: str,
-    files_per_day: int = DEFAULT_FILES_PER_PARTITION,
     replace_keys: bool = False,
 ) -> None:
     """Write ``df`` under one ``day_key=yyyyMMdd`` folder per day. With
     ``replace_keys`` only the days present in ``df`` are replaced."""
     out = df.withColumn("day_key", cal.day_key(F.col("day")))
-    salt = ["customer_id"] if "customer_id" in df.columns else []
-    write_partitioned(out, path, ["day_key"], replace_keys=replace_keys, files_per_key=files_per_day, salt_cols=salt)
-
-
-def spread_per_key(df: DataFrame, expected_keys: int | None) -> int:
-    """Tasks per key folder so that about ``expected_keys`` folders keep all
-    write tasks busy: 1 when there are more folders than tasks, more when a
-    few folders (models, shards) hold all the rows."""
-    if not expected_keys:
-        return 1
-    return max(1, -(-_write_tasks(df) // int(expected_keys)))
+    write_partitioned(out, path, ["day_key"], replace_keys=replace_keys)
 
 
 def write_partitioned(
@@ -96,26 +56,17 @@ def write_partitioned(
     keys: list[str],
     replace_keys: bool = False,
     fmt: str = "parquet",
-    files_per_key: int = 1,
-    salt_cols: list[str] | None = None,
     sort_by: list[str] | None = None,
-    expected_keys: int | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``keys``.
 
     Rows are first clustered by their key folder, so a folder gets a few
-    files instead of one per task. A key that holds many rows is spread over
-    ``files_per_key`` tasks by a salt over ``salt_cols`` (by default enough
-    tasks per key to use them all when about ``expected_keys`` folders are
-    written). ``sort_by`` orders rows inside each file (a day-ordered
+    files instead of one per task. Adaptive execution splits a folder that
+    holds many rows over several tasks. ``sort_by`` orders rows inside each file (a day-ordered
     series). ``replace_keys=False`` replaces the whole store (a rerun never
     appends); ``replace_keys=True`` replaces only the key folders present in
     ``df`` and leaves the others untouched."""
-    spread = max(files_per_key, spread_per_key(df, expected_keys))
-    cluster = [F.col(k) for k in keys]
-    if spread > 1 and salt_cols:
-        cluster.append(_salt(salt_cols, spread))
-    out = df.repartition(_write_tasks(df), *cluster)
+    out = df.hint("rebalance", *[F.col(k) for k in keys])
     if sort_by:
         out = out.sortWithinPartitions(*keys, *sort_by)
     writer = out.write.mode("overwrite").partitionBy(*keys).format(fmt)
@@ -146,5 +97,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     their text ('001' stays '001'); a store not yet written reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -84,18 +84,25 @@ def run_stream(
     source_dir: str,
     root: str,
     outputs: StreamOutputs,
-    fail_after_batches: int | None = None,
+    stop_after_batches: int | None = None,
+    files_per_batch: int | None = None,
 ) -> bool:
-    """Process every file now in ``source_dir`` (one per micro-batch) and
-    stop. Progress is checkpointed under ``root/_checkpoint``; a later call
-    resumes after the last committed batch. ``fail_after_batches`` makes the
-    batch after that many fail, as a crash would. Returns True when the
-    stream finished."""
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    seen = {"n": 0}
+    """Process every file now in ``source_dir`` and stop.
+
+    Progress is checkpointed under ``root/_checkpoint``; a later call resumes
+    after the last committed batch. All files make one micro-batch unless
+    ``files_per_batch`` limits it. ``stop_after_batches`` breaks off in the batch
+    after that many, as a crash would. Returns True when the stream finished
+    and False after a planned stop; any other failure is raised."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
+    seen = {"n": 0, "stopped": False}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if fail_after_batches is not None and seen["n"] >= fail_after_batches:
+        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            seen["stopped"] = True
             raise RuntimeError("planned stop of the stream")
         merge_batch(batch, batch_id, root, outputs)
         seen["n"] += 1
@@ -110,6 +117,8 @@ def run_stream(
         query.awaitTermination()
         return True
     except StreamingQueryException:
+        if not seen["stopped"]:
+            raise
         return False
 
 
@@ -118,7 +127,7 @@ def start_stream(spark: SparkSession, source_dir: str, root: str, outputs: Strea
     over the files that arrived since the last one. Returns the running
     ``StreamingQuery``; stopping and restarting it resumes from the
     checkpoint under ``root/_checkpoint``."""
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    stream = spark.readStream.schema(RAW_SCHEMA).parquet(source_dir)
     return (
         stream.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, root, outputs))
         .option("checkpointLocation", f"{root}/_checkpoint")

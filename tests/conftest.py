@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ def data_root() -> str:
 def spark():
     s = build_session(master="local[8]", shuffle_partitions=8, app="loadshape-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loadshape-tests-"))
     yield s
 
 

@@ -43,7 +43,7 @@ def test_read_interval_csv(spark, tmp_path):
 def test_customer_store_round_trip(spark, odd, tmp_path):
     readings = ingest.valid_readings(spark, odd)
     store = str(tmp_path / "by_customer")
-    sinks.write_by_customer(readings, store, salt_cols=("shard", "line_no"))
+    sinks.write_by_customer(readings, store)
     one = readings.select("customer_id").where("customer_id like ' %'").first() or readings.select("customer_id").first()
     cid = one.customer_id
     got = sinks.read_customer(spark, store, cid)
