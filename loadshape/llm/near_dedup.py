@@ -24,7 +24,6 @@ from loadshape.session import materialize, new_work_dir, ship_package
 BANDS = 24
 PERMUTATIONS_PER_BAND = 2
 BLOCK_SHINGLES = 4_000_000
-DEALS = 8
 
 _random = np.random.default_rng(4409)
 _FACTORS = _random.integers(0, 2**64, (BANDS * PERMUTATIONS_PER_BAND, 1), dtype=np.uint64) | np.uint64(1)
@@ -152,22 +151,38 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """``_node`` and the ``block`` in which it is compared: its candidate group.
-
-    A group of more than ``BLOCK_SHINGLES`` shingles does not fit one task. It is
-    dealt into blocks of that size ``DEALS`` times, each time anew at random, and
-    links found in different deals join up."""
-    sized = groups.join(nodes.select(F.col("node").alias("_node"), "n_shingles"), F.col("node") == F.col("_node"))
-    parts = sized.groupBy(F.col("component").alias("_group")).agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("_parts")
+    """``_node`` and the ``block`` in which it is compared; sets that share a band meet in one.
+
+    A candidate group is one block if it has at most ``BLOCK_SHINGLES`` shingles.
+    Larger groups are compared band by band, and bands with the same sets only
+    once. Where a single band is too large, its sets are dealt into parts of half
+    a block, and each two parts make a block."""
+    sets = nodes.select(F.col("node").alias("_node"), "n_shingles", "bands")
+    sized = groups.join(sets, F.col("node") == F.col("_node"))
+    large = sized.groupBy(F.col("component").alias("_group")).agg(F.sum("n_shingles").alias("_all"))
+    large = large.where(F.col("_all") > BLOCK_SHINGLES)
+    in_large = F.col("component") == F.col("_group")
+    whole = sized.join(large, in_large, "left_anti").select("_node", F.xxhash64("component").alias("block"))
+    bands = sized.join(large, in_large, "left_semi").select("_node", "n_shingles", F.explode("bands").alias("band"))
+    halves = F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES)
+    parts = (
+        bands.groupBy(F.col("band").alias("_band"))
+        .agg(
+            F.bit_xor(F.xxhash64("_node")).alias("_members"),
+            F.when(F.sum("n_shingles") > BLOCK_SHINGLES, halves).otherwise(1).alias("_parts"),
+            F.count(F.lit(1)).alias("_sets"),
+        )
+        .where("_sets > 1")
     )
-    deal = F.explode(F.sequence(F.lit(1), F.when(F.col("_parts") > 1, F.lit(DEALS)).otherwise(F.lit(1))))
-    return (
-        sized.join(parts, F.col("component") == F.col("_group"))
-        .withColumn("_deal", deal)
-        .withColumn("_part", F.pmod(F.xxhash64("_node", "_deal"), F.col("_parts")))
-        .select("_node", F.xxhash64("component", "_deal", "_part").alias("block"))
+    own, other = F.pmod(F.xxhash64("_node", F.lit(1)), F.col("_parts")), F.col("_other")
+    dealt = (
+        bands.join(parts, F.col("band") == F.col("_band"))
+        .select("_node", "_members", "_parts")
+        .distinct()
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+        .select("_node", F.xxhash64("_members", F.least(own, other), F.greatest(own, other)).alias("block"))
     )
+    return whole.unionByName(dealt)
 
 
 def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from loadshape.llm import near_dedup
 from loadshape.llm.components import connected_components
 from loadshape.llm.exact_dedup import ExtendibleIndex, equal_texts, without_copies
 from loadshape.llm.near_dedup import near_copies, without_near_copies
@@ -70,8 +71,10 @@ def test_components_of_a_long_path(spark):
     assert {r.node: r.component for r in found} == {**{i: 0 for i in range(51)}, 100: 100, 101: 100, 103: 100}
 
 
-@pytest.mark.parametrize("each", [2, 5])
-def test_near_copies(spark, odd_rows, each):
+@pytest.mark.parametrize(("each", "block"), [(2, near_dedup.BLOCK_SHINGLES), (5, near_dedup.BLOCK_SHINGLES), (5, 2000), (5, 500)])
+def test_near_copies(spark, odd_rows, each, block, monkeypatch):
+    """With small blocks, groups are compared band by band and bands in parts; no link may be lost."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     rows = [(i, text) for i, text in odd_rows if i is not None]
     sets = []
     for _, text in rows:
