@@ -171,6 +171,29 @@ def persistence_examples(series: DataFrame, lengths=HISTORY_LENGTHS) -> DataFram
     ).filter(F.col("p").isin(*lengths))
 
 
+def weekday_and_persistence_forecasts(series: DataFrame, keys: list[str], weeks: int) -> DataFrame:
+    """Two forecasts for every day ``D`` of a series with one row per day.
+
+    ``seasonal`` is the per-hour mean of the same weekday in the ``weeks`` weeks
+    before, ``persistence`` the profile of ``D - 2``. A day is a target if all
+    the days both methods need have rows."""
+    past = Window.partitionBy(*keys).orderBy("dn").rangeBetween(-7 * weeks, -2)
+    days = series.withColumn("dn", day_number(F.col("day"))).withColumn("past", F.collect_list(F.struct("dn", "profile")).over(past))
+    same_weekday = F.filter("past", lambda x: (F.col("dn") - x["dn"]) % 7 == 0)
+    latest = F.filter("past", lambda x: F.col("dn") - x["dn"] == 2)
+    targets = days.select(*keys, "day", "profile", same_weekday.alias("same"), latest.alias("latest"))
+    targets = targets.where((F.size("same") == weeks) & (F.size("latest") == 1))
+    zeros = F.array_repeat(F.lit(0.0), HOURS)
+    total = F.aggregate("same", zeros, lambda acc, x: F.zip_with(acc, x["profile"], lambda a, b: a + b))
+    forecasts = F.array(
+        F.struct(F.lit("seasonal").alias("method"), F.transform(total, lambda v: v / weeks).alias("y_hat")),
+        F.struct(F.lit("persistence").alias("method"), F.col("latest")[0]["profile"].alias("y_hat")),
+    )
+    return targets.select(*keys, F.col("day").alias("target_day"), F.col("profile").alias("y"), F.explode(forecasts).alias("f")).select(
+        *keys, "f.method", "target_day", "y", "f.y_hat"
+    )
+
+
 def day_errors(y: Column, y_hat: Column) -> list[Column]:
     """Per day: squared error, absolute error and floored absolute percentage
     error, each averaged over the 24 hours."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.operators import forecast as fc
+from loadshape.operators.segments import SEGMENT_MODEL
+from loadshape.plans.segments import segment_series_datasets
 from loadshape.plans.stage import STAGE_SERIES_SQL, read_stage_series
-from loadshape.session import new_work_dir
+from loadshape.session import materialize, new_work_dir
 
 DEFAULT_HISTORY = 3
 
@@ -176,3 +178,17 @@ def persistence_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_dir(spark, "persistence_report")
     report.write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
+
+
+def seasonal_forecast_report(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Both error sets of a same-weekday forecast for every shortlisted segment,
+    beside those of persistence on the same days."""
+    curves = segment_series_datasets(spark, data_dir)
+    series_key = [*SEGMENT_MODEL, "segment"]
+    keys = [*series_key, "method"]
+    predictions = fc.weekday_and_persistence_forecasts(curves.select(*series_key, "day", "profile"), series_key, weeks)
+    predictions = materialize(predictions, f"{new_work_dir(spark, 'seasonal_report')}/predictions")
+    later = fc.shifted_forecast_errors(predictions, keys).drop("n_scored")
+    return fc.forecast_errors(predictions, keys).join(later, keys, "left").select(
+        *keys, "n_scored", "mse1", "mae1", "mape1", "mse2", "mae2", "mape2"
+    )

@@ -1,8 +1,8 @@
 """Named Parquet tables under one data folder.
 
-The jobs read four tables: ``interval_readings`` (the raw export, one row per
+The jobs read five tables: ``interval_readings`` (the raw export, one row per
 line), ``customer_segments`` (stored segment labels), ``mixture_models`` (the
-model table) and ``stage_lines`` (text lines of stage files saved by earlier
+model table), ``model_fits`` (one row per fit with its statistics) and ``stage_lines`` (text lines of stage files saved by earlier
 runs)."""
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 INTERVAL_READINGS = "interval_readings"
 CUSTOMER_SEGMENTS = "customer_segments"
 MIXTURE_MODELS = "mixture_models"
+MODEL_FITS = "model_fits"
 STAGE_LINES = "stage_lines"
 
 

@@ -64,3 +64,21 @@ def test_em_log_likelihood_does_not_fall(spark):
 def test_size_path():
     assert fit.size_path(10) == [1, 2, 3, 4, 5, 7, 9, 10]
     assert fit.size_path(1) == [1]
+
+
+def test_models_that_cannot_be_fitted_have_a_status(spark):
+    """A flat hour makes full covariances singular without a variance floor; the other fits go on."""
+    data = planted(spark, 10).withColumn("profile", F.transform("profile", lambda v, i: F.when(i == 0, 1.0).otherwise(v))).cache()
+    specs = [fit.FitSpec({}, "f", 2), fit.FitSpec({}, "d", 31), fit.FitSpec({}, "spherical", 2)]
+    results = fit.fit_mixtures(data, "profile", ["customer_id", "day"], specs, reg=0.0)
+    assert [r.status.split(":")[0] for r in results] == ["singular covariance", fit.TOO_FEW_ROWS, fit.FITTED]
+    stored = fit.results_frame(spark, results, [], {}).groupBy("cov_type").count().collect()
+    assert {r.cov_type: r["count"] for r in stored} == {"f": 1, "d": 1, "spherical": 2}
+
+
+def test_seeds_reach_a_rare_shape(spark):
+    """Two rows of 2,000 lie far away; seeds drawn over all rows find them."""
+    value = F.when(F.col("id") % 1000 == 7, 50.0).otherwise(F.rand(3))
+    data = spark.range(2000).select(F.array(value, value).alias("x"), F.xxhash64("id").alias("_h")).cache()
+    seeds = fit.seed_means(data, "x", [], 2, 42)[()]
+    assert seeds.shape == (2, 2) and seeds.max() == 50.0 and seeds.min() < 1.0

@@ -143,3 +143,27 @@ def test_float_jobs_match_sql(spark, job, sql, folder):
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, d), duck_views(d), sql, digits=9)
+
+
+def test_same_weekday_forecast(spark):
+    """A series that repeats every week is forecast without error; persistence copies D - 2."""
+    start = dt.date(2012, 1, 1)
+    rows = [("s/1", start + dt.timedelta(days=i), [float(i % 7)] * 24) for i in range(60) if i != 40]
+    days = spark.createDataFrame(rows, "series_id string, day date, profile array<double>")
+    predictions = fc.weekday_and_persistence_forecasts(days, ["series_id"], 4).cache()
+    needed = lambda i: [i, i - 2, i - 7, i - 14, i - 21, i - 28]
+    wanted = {start + dt.timedelta(days=i) for i in range(60) if min(needed(i)) >= 0 and 40 not in needed(i)}
+    assert {r.target_day for r in predictions.collect()} == wanted
+    errors = {r.method: r for r in fc.forecast_errors(predictions, ["series_id", "method"]).collect()}
+    assert errors["seasonal"].mse1 == 0 and errors["persistence"].mse1 > 0
+    copied = {r.method: r.mse2 for r in fc.shifted_forecast_errors(predictions, ["series_id", "method"]).collect()}
+    assert copied["persistence"] == 0 and copied["seasonal"] > 0
+
+
+def test_seasonal_report_has_both_methods(spark, sf0001):
+    rows = FC.seasonal_forecast_report(spark, sf0001).collect()
+    methods = {}
+    for r in rows:
+        methods.setdefault((r.cov1, r.k1, r.pct, r.cov2, r.k2, r.segment), []).append(r.method)
+        assert r.method != "persistence" or not r.mse2
+    assert rows and all(sorted(m) == ["persistence", "seasonal"] for m in methods.values())
