@@ -122,6 +122,53 @@ def supervised_examples(series: DataFrame, p: int) -> DataFrame:
     )
 
 
+def scaled_training_sets(series: DataFrame, keys: list[str], p: int) -> tuple[DataFrame, DataFrame]:
+    """Scaled examples for training forecasters, and the statistics that map predictions back.
+
+    ``series`` has one row per ``keys`` and ``day``. Mean and deviation of each hour
+    come from the days up to the last training target, so test days leave the
+    training rows as they are; a deviation below 1e-9 counts as 1. One-hot weekday
+    and month vectors span the range of all days of the series. Series too short
+    for a training example have no rows."""
+    whole = Window.partitionBy(*keys)
+    history = whole.orderBy("_dn").rangeBetween(-(p + 1), -2)
+
+    def one_hot(value: Column) -> Column:
+        return F.transform(F.sequence(F.min(value).over(whole), F.max(value).over(whole)), lambda v: (v == value).cast("int"))
+
+    days = series.select(*keys, "day", "profile").withColumn("_dn", day_number(F.col("day")))
+    days = days.select(
+        *keys,
+        F.col("day").alias("target_day"),
+        "profile",
+        F.collect_list("profile").over(history).alias("_history"),
+        one_hot(F.weekday("day") + 1).alias("dow_vec"),
+        one_hot(F.month("day")).alias("month_vec"),
+    )
+    examples = chronological_split(days.where(F.size("_history") == p), keys)
+    trained = examples.where("is_train").groupBy(*keys).agg(F.max("target_day").alias("_last"))
+    seen = series.join(trained, keys).where(F.col("day") <= F.col("_last"))
+    stats = seen.groupBy(*keys).agg(
+        F.array(*[F.avg(F.col("profile")[h]) for h in range(HOURS)]).alias("mean"),
+        F.array(*[F.stddev_pop(F.col("profile")[h]) for h in range(HOURS)]).alias("sd"),
+    )
+    stats = stats.withColumn("sd", F.transform("sd", lambda s: F.when(s < 1e-9, 1.0).otherwise(s)))
+
+    def scaled(profile: Column) -> Column:
+        return F.zip_with(F.zip_with(profile, "mean", lambda v, m: v - m), "sd", lambda v, s: v / s)
+
+    sets = examples.join(stats, keys).select(
+        *keys,
+        "target_day",
+        "is_train",
+        F.flatten(F.transform("_history", scaled)).alias("x"),
+        scaled(F.col("profile")).alias("y"),
+        "dow_vec",
+        "month_vec",
+    )
+    return sets, stats
+
+
 def chronological_split(examples: DataFrame, keys: list[str] | None = None, train_share: float = TRAIN_SHARE) -> DataFrame:
     """The first ``floor(train_share * m)`` of a series' m examples (in target
     order) train, the rest test. Never random."""

@@ -140,6 +140,11 @@ def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in values]) if len(values) else np.empty((0, 0))
 
 
+def _require_width(x: np.ndarray, m: Mixture) -> None:
+    if x.shape[1] != m.d:
+        raise ValueError(f"model {m.key} has {m.d} dimensions, the rows have {x.shape[1]}")
+
+
 def _group_rows(pdf: pd.DataFrame, match: dict[str, str]):
     """Split a batch by the columns that select its models."""
     if not match:
@@ -204,8 +209,7 @@ def score_rows(
                     continue
                 x = _stack(sub[feature_col].values)
                 for m in models:
-                    if x.shape[1] != m.d:
-                        continue
+                    _require_width(x, m)
                     scores = m.prepared.weighted_log_density(x)
                     keyvals = {c: m.key.get(c) for c in out_key_cols}
                     if emit == "loglik":
@@ -296,8 +300,7 @@ def em_statistics(
                 x = _stack(sub[feature_col].values)
                 for mid in ids:
                     m = ms[mid]
-                    if x.shape[1] != m.d:
-                        continue
+                    _require_width(x, m)
                     resp, ll = gm.posteriors(m.prepared.weighted_log_density(x))
                     c = m.means if cs is None else cs[mid]
                     full = m.cov_type != "d"

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadshape.plans.mixtures import LEVEL1_KEY, _level1, label_profiles
+from loadshape.operators import mixture as mx
+from loadshape.operators import signatures as sg
+from loadshape.plans.mixtures import LEVEL1_KEY, LEVEL2_KEY, _level1, _level2, label_profiles
 from loadshape.plans.profiles import materialized_profiles
 from loadshape.plans.signatures import write_signatures
-from loadshape.session import new_work_dir
+from loadshape.session import materialize, new_work_dir
 from loadshape.sources import sinks
 
 
@@ -23,3 +26,31 @@ def readings_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = sinks.read_partitioned(spark, f"{work}/day_labels", "customer_id string, day date, cluster int, cov1 string, k1 int")
     return write_signatures(stored, work)
 
+
+def place_customers_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment, and its probability, under every stored segment model.
+
+    Nothing is fitted: stored day-type models label the profiles, and only those
+    models and significance levels are worked out that a segment model builds on.
+    Segment labels are written per model key."""
+    work = new_work_dir(spark, "customer_places")
+    models = _level2(spark, data_dir)
+    day_types = _level1(spark, data_dir).join(models.select(*LEVEL1_KEY).distinct(), LEVEL1_KEY, "left_semi")
+    profiles = materialized_profiles(spark, data_dir, "customer_places")
+    signatures = sg.customer_signatures(label_profiles(profiles, day_types))
+    family = [*LEVEL1_KEY, "pct"]
+    features = sg.segment_features(signatures.join(models.select(*family).distinct(), family, "left_semi"))
+    features = materialize(features, f"{work}/features")
+    scored = mx.score_in_chunks(
+        models,
+        LEVEL2_KEY,
+        "cov2",
+        lambda ms: mx.score_rows(features, ms, ["customer_id"], "features", LEVEL2_KEY, match={c: c for c in family}, emit="posterior"),
+    )
+    highest = F.array_max("posterior")
+    placed = scored.select(
+        *LEVEL2_KEY, "customer_id", (F.array_position("posterior", highest) - 1).cast("int").alias("segment"), highest.alias("posterior")
+    )
+    sinks.write_partitioned(placed, f"{work}/segments", LEVEL2_KEY)
+    schema = "customer_id string, segment int, posterior double, cov1 string, k1 int, pct int, cov2 string, k2 int"
+    return sinks.read_partitioned(spark, f"{work}/segments", schema).select(*LEVEL2_KEY, "customer_id", "segment", "posterior")

@@ -192,3 +192,15 @@ def seasonal_forecast_report(spark: SparkSession, data_dir: str, weeks: int = 4)
     return fc.forecast_errors(predictions, keys).join(later, keys, "left").select(
         *keys, "n_scored", "mse1", "mae1", "mape1", "mse2", "mae2", "mape2"
     )
+
+
+def forecast_training_sets(spark: SparkSession, data_dir: str, p: int = 15) -> DataFrame:
+    """Scaled, split examples with ``p`` history days for every shortlisted segment.
+
+    The hourly means and deviations are stored as ``stats`` beside the examples, to
+    map predictions back to kWh."""
+    work = new_work_dir(spark, "training_sets")
+    keys = [*SEGMENT_MODEL, "segment"]
+    sets, stats = fc.scaled_training_sets(segment_series_datasets(spark, data_dir), keys, p)
+    stats.write.mode("overwrite").parquet(f"{work}/stats")
+    return materialize(sets, f"{work}/examples")

@@ -117,14 +117,14 @@ INGEST_STORE_SCHEMA = (
 )
 
 
-def ingest_interval_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_lines(raw: DataFrame, store: str) -> DataFrame:
     """Validate every export line in one pass and store the outcome: valid
     lines as bucketed readings, invalid ones with their raw fields and reason.
+
     The store is partitioned by ``kind`` ('reading' or 'reject') and customer
     bucket, so the quarantine and one customer's readings are each read by
-    pruning folders. Returns the stored readings."""
-    work = new_work_dir(spark, "ingest")
-    classified = rd.classify_readings(raw_export(spark, data_dir))
+    pruning folders. An earlier store is replaced. Returns the stored readings."""
+    classified = rd.classify_readings(raw)
     valid = F.col("reason").isNull()
     both = classified.select(
         "shard",
@@ -139,10 +139,17 @@ def ingest_interval_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(valid, F.lit("reading")).otherwise(F.lit("reject")).alias("kind"),
         sinks.customer_bucket(F.col("customer_id")).alias("customer_bucket"),
     )
-    sinks.write_partitioned(
-        both, f"{work}/lines", ["kind", "customer_bucket"])
-    stored = sinks.read_partitioned(spark, f"{work}/lines", INGEST_STORE_SCHEMA)
-    return stored.filter(F.col("kind") == "reading").select(*rd.INGESTED_COLUMNS)
+    sinks.write_partitioned(both, store, ["kind", "customer_bucket"])
+    return stored_lines(raw.sparkSession, store, "reading").select(*rd.INGESTED_COLUMNS)
+
+
+def stored_lines(spark: SparkSession, store: str, kind: str) -> DataFrame:
+    return sinks.read_partitioned(spark, store, INGEST_STORE_SCHEMA).filter(F.col("kind") == kind)
+
+
+def ingest_interval_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, bucketed readings of the whole export, stored beside its rejects."""
+    return store_lines(raw_export(spark, data_dir), f"{new_work_dir(spark, 'ingest')}/lines")
 
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

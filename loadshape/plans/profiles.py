@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from loadshape.operators import profiles as pf
 from loadshape.operators import readings as rd
-from loadshape.plans.ingest import INGESTED_READINGS_SQL, raw_export
+from loadshape.plans.ingest import INGESTED_READINGS_SQL, raw_export, store_lines
 from loadshape.session import materialize, new_work_dir
+from loadshape.sources import interval_export as ix
 from loadshape.sources import sinks
 from loadshape.sources import stage_files as sf
 from loadshape.sources.tables import STAGE_LINES, read_table
@@ -87,6 +88,18 @@ def build_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/profiles_by_customer").select(*pf.PROFILE_COLUMNS)
 
 
+def profiles_from_csv(spark: SparkSession, export: str, store: str) -> DataFrame:
+    """Daily profiles of a raw export that lies in CSV files under ``export``.
+
+    ``store`` gets the readings and the rejected lines (``lines``), each with its
+    file, as ``shard``, and line number, and the profiles by customer bucket
+    (``profiles``). A rerun replaces both."""
+    lines = ix.number_csv_lines(spark, export, f"{new_work_dir(spark, 'csv_export')}/fields")
+    readings = store_lines(lines.withColumnRenamed("file", "shard"), f"{store}/lines")
+    sinks.write_by_customer(pf.daily_profiles(readings), f"{store}/profiles")
+    return spark.read.parquet(f"{store}/profiles").select(*pf.PROFILE_COLUMNS)
+
+
 def ordered_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's profiles numbered by day."""
     return pf.ordered_profiles(profiles_from_export(spark, data_dir))

@@ -3,6 +3,7 @@ the saved-series jobs against independent DuckDB queries."""
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from compare import assert_same, duck_views
 
@@ -167,3 +168,33 @@ def test_seasonal_report_has_both_methods(spark, sf0001):
         methods.setdefault((r.cov1, r.k1, r.pct, r.cov2, r.k2, r.segment), []).append(r.method)
         assert r.method != "persistence" or not r.mse2
     assert rows and all(sorted(m) == ["persistence", "seasonal"] for m in methods.values())
+
+
+def brute_force_sets(days: dict, p: int) -> dict:
+    """``{target: (is_train, x, y)}`` of one series ``{day: profile}``."""
+    back = lambda d, i: d - dt.timedelta(days=i)
+    targets = [d for d in sorted(days) if all(back(d, i) in days for i in range(2, p + 2))]
+    trained = targets[: int(0.8 * len(targets))]
+    if not trained:
+        return {}
+    seen = np.array([days[d] for d in days if d <= trained[-1]])
+    mean, sd = seen.mean(axis=0), seen.std(axis=0)
+    scaled = {d: (np.array(v) - mean) / np.where(sd < 1e-9, 1, sd) for d, v in days.items()}
+    return {d: (d in trained, np.concatenate([scaled[back(d, i)] for i in range(p + 1, 1, -1)]), scaled[d]) for d in targets}
+
+
+def test_training_sets_scale_on_training_days(spark):
+    rng, start = np.random.default_rng(3), dt.date(2012, 2, 20)
+    series = {
+        name: {start + dt.timedelta(days=i): [1.5, *rng.random(23).tolist()] for i in range(n) if i != gap}
+        for name, n, gap in (("a", 40, 17), ("b", 30, 5), ("short", 5, 99))
+    }
+    rows = [(name, day, profile) for name, days in series.items() for day, profile in days.items()]
+    sets, _ = fc.scaled_training_sets(spark.createDataFrame(rows, "name string, day date, profile array<double>"), ["name"], 3)
+    got = {(r.name, r.target_day): r for r in sets.collect()}
+    expected = {(name, day): v for name, days in series.items() for day, v in brute_force_sets(days, 3).items()}
+    assert set(got) == set(expected) and "short" not in {name for name, _ in got}
+    for key, (is_train, x, y) in expected.items():
+        assert got[key].is_train == is_train and np.allclose(got[key].x, x) and np.allclose(got[key].y, y)
+        assert got[key].dow_vec.index(1) == key[1].weekday() and len(got[key].month_vec) == 2
+        assert got[key].month_vec.index(1) == key[1].month - 2
