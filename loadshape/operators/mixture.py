@@ -8,7 +8,7 @@ kernel scores each Arrow batch of rows against the models in NumPy.
 
 - Scoring (labels, posteriors, log-likelihoods) returns one row per feature
   row and model, or per-batch partial sums that Spark adds up per model.
-- An EM step emits per-batch sufficient statistics as long rows
+- An EM step emits each task's sufficient statistics as long rows
   ``(model_id, component, stat, idx, value)``; Spark sums them with a partial
   aggregate before the shuffle, so only model-sized results reach the driver,
   which applies the M-step and broadcasts the next parameters.
@@ -251,7 +251,7 @@ STAT_R, STAT_S1, STAT_S2, STAT_LL = 0, 1, 2, 3
 
 
 def _long_rows(mid: int, r_sum: np.ndarray, s1: np.ndarray, s2: np.ndarray, ll: float, n: int) -> pd.DataFrame:
-    """One batch's statistics of one model as long rows, built with NumPy:
+    """One task's statistics of one model as long rows, built with NumPy:
     (component, stat, idx, value) for r, s1 and s2, and (-1, ll, 0/1) for the
     log-likelihood and row count."""
     k, d = s1.shape
@@ -291,8 +291,8 @@ def em_statistics(
         table: dict[tuple, list[int]] = {}
         for i, m in enumerate(ms):
             table.setdefault(tuple(m.key[k] for k in match.values()), []).append(i)
+        sums: dict[int, list] = {}
         for pdf in batches:
-            parts = []
             for mkey, sub in _group_rows(pdf, match):
                 ids = table.get(tuple(mkey), [])
                 if not ids or sub.empty:
@@ -307,9 +307,10 @@ def em_statistics(
                     r_sum, s1, s2 = gm.sufficient_statistics(x, resp, c, full=full)
                     # A scatter matrix is symmetric: ship its upper triangle only.
                     s2 = s2[:, np.triu_indices(m.d)[0], np.triu_indices(m.d)[1]] if full else s2
-                    parts.append(_long_rows(mid, r_sum, s1, s2, float(ll.sum()), len(x)))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    own = [r_sum, s1, s2, float(ll.sum()), len(x)]
+                    sums[mid] = [a + b for a, b in zip(sums[mid], own)] if mid in sums else own
+        for mid, total in sums.items():
+            yield _long_rows(mid, *total)
 
     stats = df.select(*needed).mapInPandas(kernel, schema)
     return stats.groupBy("model_id", "component", "stat", "idx").agg(F.sum("value").alias("value"))

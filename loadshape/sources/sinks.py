@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadshape.functions import calendar as cal
 
@@ -92,7 +93,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: str) -> None:
     flatten_arrays_for_csv(df).orderBy(order_by).coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a partitioned store with an explicit schema, so key folders keep
     their text ('001' stays '001'); a store not yet written reads as empty."""
     try:

@@ -82,3 +82,28 @@ def test_seeds_reach_a_rare_shape(spark):
     data = spark.range(2000).select(F.array(value, value).alias("x"), F.xxhash64("id").alias("_h")).cache()
     seeds = fit.seed_means(data, "x", [], 2, 42)[()]
     assert seeds.shape == (2, 2) and seeds.max() == 50.0 and seeds.min() < 1.0
+
+
+def test_groups_of_models_and_undetermined_sizes(spark):
+    """Two families, fitted one model at a time; 30 rows of 24 values cannot determine three full covariances."""
+    data = planted(spark, 10).withColumn("family", F.col("shape") % 2)
+    specs = [fit.FitSpec({"family": f, "k": k}, c, k) for f in (0, 1) for c, k in (("d", 2), ("f", 3))]
+    groups = list(
+        fit.fit_groups(data, "profile", ["customer_id"], specs, match={"family": "family"}, determined=True, group_bytes=1)
+    )
+    assert [sorted(g) for g in groups] == [[1, 3], [0], [2]]
+    assert {r.status for r in groups[0].values()} == {fit.TOO_MANY_PARAMETERS}
+    assert [groups[1][0].n, groups[2][2].n] == [20, 10]
+    means = groups[1][0].mixture.means
+    assert all(np.min(np.abs(means - SHAPES[i]).max(axis=1)) < 0.25 for i in (0, 2))
+
+
+@pytest.mark.parametrize("kind", ["f", "tied", "tied_diagonal", "spherical"])
+def test_covariances_match_numpy(spark, kind):
+    """With one component every constrained fit has a closed form."""
+    data = planted(spark, 40).cache()
+    x = np.stack([np.array(r.profile) for r in data.collect()])
+    (res,) = fit.fit_mixtures(data, "profile", ["customer_id"], [fit.FitSpec({}, kind, 1)], reg=0.0)
+    cov = np.cov(x.T, bias=True)
+    wanted = {"f": cov.ravel(), "tied": cov.ravel(), "tied_diagonal": np.diag(cov), "spherical": np.full(HOURS, np.diag(cov).mean())}
+    assert np.allclose(res.mixture.covs[0], wanted[kind])
