@@ -153,5 +153,5 @@ def without_common_lines(documents: DataFrame, most_share: float = 0.1, most_doc
     hosts = common.groupBy("_host").agg(F.collect_set("_common").alias("_lines"))
     left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", line_code(x)))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    joined = documents.join(F.broadcast(hosts), F.col("source").eqNullSafe(F.col("_host")), "left")
+    joined = documents.join(hosts, F.col("source").eqNullSafe(F.col("_host")), "left")
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in documents.columns])
