@@ -3,11 +3,14 @@
 A byte-level BPE tokenizer first splits a text into pre-tokens and then encodes
 each by itself. The split is done here on whole blocks of text at once; the
 tokenizer encodes only pre-tokens that the worker has not met, and the ids are
-put together from a table. The ids equal those of encoding each text."""
+put together from a table. Added tokens of the tokenizer file, such as an end
+mark that a text spells out, are pre-tokens of their own. The ids equal those of
+encoding each text."""
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -106,6 +109,15 @@ def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(to_byte[c] for c in token): model["vocab"][token] for token in [*to_byte, *merges]}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """The ids of the tokens that a tokenizer file adds to its model, by their text."""
+    tokens = json.loads(tokenizer_json).get("added_tokens") or []
+    for token in tokens:
+        if any(token.get(option) for option in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError(f"the added token {token['content']!r} does not stand for its text alone")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 class Encoder:
     """Encodes string columns with one tokenizer file, remembering pre-tokens.
 
@@ -115,6 +127,9 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN, mergeable_ranks=merge_ranks(tokenizer_json), special_tokens={})
+        self.added = added_tokens(tokenizer_json)
+        longest_first = sorted((token.encode() for token in self.added), key=len, reverse=True)
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -124,7 +139,7 @@ class Encoder:
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new pre-tokens; return where their ids begin, and how many each has."""
-        encoded = [self.tokenizer.encode_ordinary(word) for word in words]
+        encoded = [[self.added[word]] if word in self.added else self.tokenizer.encode_ordinary(word) for word in words]
         lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         begins = self.stored + np.cumsum(lengths) - lengths
         ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(lengths.sum()))
@@ -136,12 +151,23 @@ class Encoder:
         self.codes[slots], self.begins[slots], self.lengths[slots] = codes, begins, lengths
         return begins, lengths
 
+    def _starts(self, data: np.ndarray, raw: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Where pre-tokens begin; the text on either side of an added token is split by itself."""
+        if not self.added_pattern.search(raw):
+            return pre_token_starts(data, offsets)
+        texts = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        spans = [found.span() for first, last in texts for found in self.added_pattern.finditer(raw, first, last)]
+        begins, ends = np.array(spans, dtype=np.int64).reshape(-1, 2).T
+        starts = pre_token_starts(data, np.unique(np.concatenate([offsets, begins, ends])))
+        return starts[np.searchsorted(begins, starts) <= np.searchsorted(ends, starts, side="right")]
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, bounds)`` for runs of texts: text ``i`` of a run has the ids ``bounds[i]..bounds[i+1]-1``."""
         for _, _, data, offsets in text_blocks(texts):
             if self.stored > MOST_IDS:
                 self._forget()
-            starts = pre_token_starts(data, offsets)
+            raw = data.tobytes()
+            starts = self._starts(data, raw, offsets)
             ends = np.append(starts[1:], len(data))
             codes = span_codes(data, starts, ends)
             slots = codes >> np.uint64(64 - SLOT_BITS)
@@ -149,7 +175,6 @@ class Encoder:
             new = np.flatnonzero(self.codes[slots] != codes)
             if len(new):
                 distinct, first, which = np.unique(codes[new], return_index=True, return_inverse=True)
-                raw = data.tobytes()
                 words = [raw[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist(), strict=True)]
                 new_begins, new_lengths = self._learn(distinct, words)
                 begins[new], lengths[new] = new_begins[which], new_lengths[which]

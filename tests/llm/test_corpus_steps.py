@@ -1,5 +1,6 @@
 """Sharding, mixing, packing, token counts, line rules and classifiers."""
 
+import json
 import os
 import random
 import re
@@ -73,10 +74,13 @@ def test_mix_meets_every_target(spark):
     assert mix_sources(documents(spark, [])).count() == mixed_documents(documents(spark, [])).count() == 0
 
 
-def test_ids_equal_the_tokenizers_library():
-    file, texts = queries.tokenizer_file("byte_bpe_50k.json").decode(), odd_texts()
+@pytest.mark.parametrize("more", [[], ["aB!", "aB!é1", "a ", "!  \n", "<|end"]])
+def test_ids_equal_the_tokenizers_library(more):
+    """Also where texts spell out added tokens, or parts of one stand in neighbouring texts; ``more`` are made up."""
+    file = json.loads(queries.tokenizer_file("byte_bpe_50k.json"))
+    file["added_tokens"] += [file["added_tokens"][0] | {"id": 50257 + i, "content": token} for i, token in enumerate(more)]
+    file, texts = json.dumps(file), [*odd_texts(), "<|endof", "text|>", "it's <|endoftext|> 's<|endoftext|><|endoftext|>"]
     tokenizer = Tokenizer.from_str(file)
-    tokenizer.encode_special_tokens = True
     found = [ids[a:b].tolist() for ids, bounds in Encoder(file).encode(pa.array(texts)) for a, b in zip(bounds, bounds[1:], strict=False)]
     assert found == [x.ids for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
@@ -94,7 +98,6 @@ def test_packing_round_trip(spark):
         assert r.start == len(ids[r.doc_id]) and (r.piece == 0 or r.length == 64)
         ids[r.doc_id] += r.ids
     tokenizer = Tokenizer.from_str(queries.tokenizer_file("byte_bpe_50k.json").decode())
-    tokenizer.encode_special_tokens = True
     assert all(ids[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in enumerate(texts))
     assert max(map(len, sequences.values())) <= 64
     assert len(sequences) <= 1.05 * sum(map(len, sequences.values())) / 64 + 8
