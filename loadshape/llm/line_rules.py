@@ -1,7 +1,8 @@
 """Quality rules from repetition inside a text and across the documents of a host.
 
-A line that a large share of a host's documents contain is boilerplate: a menu,
-a notice, a footer. Such lines are removed, and a document with little else is
+A line that many of a host's documents contain is boilerplate: a menu, a notice,
+a footer. A host may have many page templates, each in a small share of its
+documents, so one document in a hundred is enough. Such lines are removed, and a document with little else is
 rejected. Counts of words, signs, repeated lines and repeated passages of the
 text itself give the base rules."""
 
@@ -109,18 +110,20 @@ def host_lines(documents: DataFrame) -> DataFrame:
 def common_lines(lines: DataFrame, most_share: float, most_documents: int) -> DataFrame:
     """Lines in more than ``most_share`` of a host's texts, and in more than ``most_documents`` of them.
 
-    A host has at most (lines per text) / ``most_share`` of them, however large
+    On a host with few texts, more than half of them, and three at least, are
+    enough instead of ``most_documents``. A host has at most (lines per text) / ``most_share`` of them, however large
     it is. Copies of a text count once."""
     hosts = lines.groupBy("source", TEXT_KEY).agg(F.lit(1)).groupBy("source").agg(F.count(F.lit(1)).alias("_texts"))
-    counted = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("_in")).where(F.col("_in") > most_documents)
+    counted = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("_in")).where(F.col("_in") > min(2, most_documents))
     hosts = hosts.withColumnRenamed("source", "_host")
-    return counted.join(hosts, F.col("source").eqNullSafe(F.col("_host"))).where(F.col("_in") > most_share * F.col("_texts")).select(
+    enough = F.greatest(most_share * F.col("_texts"), F.least(F.lit(most_documents), F.col("_texts") / 2))
+    return counted.join(hosts, F.col("source").eqNullSafe(F.col("_host"))).where(F.col("_in") > enough).select(
         F.col("source").alias("_host"), F.col("line").alias("_common")
     )
 
 
 def line_verdicts(
-    documents: DataFrame, most_share: float = 0.1, most_documents: int = 20, least_left: float = 0.2
+    documents: DataFrame, most_share: float = 0.01, most_documents: int = 20, least_left: float = 0.2
 ) -> DataFrame:
     """One row per document with its counts, ``n_common_words``, ``base_failed`` and ``kept``.
 
@@ -147,7 +150,7 @@ def line_verdicts(
     )
 
 
-def without_common_lines(documents: DataFrame, most_share: float = 0.1, most_documents: int = 20) -> DataFrame:
+def without_common_lines(documents: DataFrame, most_share: float = 0.01, most_documents: int = 20) -> DataFrame:
     """``documents`` with the common lines of each host taken out of the texts."""
     common = common_lines(host_lines(documents), most_share, most_documents)
     hosts = common.groupBy("_host").agg(F.collect_set("_common").alias("_lines"))

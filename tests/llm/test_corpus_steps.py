@@ -161,6 +161,18 @@ def test_lines_of_a_host_that_most_documents_share(spark):
     assert line_verdicts(documents(spark, [])).count() == 0
 
 
+def test_lines_of_many_templates_and_of_small_hosts(spark):
+    """Made-up pages: a large host with 40 templates, each in 2.5% of its texts, and a host with six texts."""
+    draw = random.Random(4)
+    words = lambda count: " ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(count))
+    menus, notice = [words(30) for _ in range(40)], words(30)
+    rows = [(i, f"{menus[i % 40]}\n{words(5)}", "large") for i in range(2400)]
+    rows += [(3000 + i, f"{notice}\n{words(5)}" if i < 4 else words(30), "small") for i in range(6)]
+    found = {r.doc_id: r for r in line_verdicts(documents(spark, rows)).collect()}
+    assert all(found[i].n_common_words == 30 and not found[i].kept for i in [*range(2400), *range(3000, 3004)])
+    assert all(found[i].n_common_words == 0 and found[i].kept for i in (3004, 3005))
+
+
 def test_terms_match_within_their_edits():
     automaton = Automaton([Term("rubbish", False, 1), Term("fool", True, 0)])
     found = {word: automaton.edits(word) for word in ("rubbish", "rubish", "ru8bish", "rubb1sh!", "rubbishes", "foolish", "fo", "fol", "")}
