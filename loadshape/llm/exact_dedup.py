@@ -4,8 +4,9 @@ Texts are compared after lower-casing A to Z. Every owner task holds a range of
 the hash space and builds an extendible-hash index of its texts: a directory
 that doubles when an overfull bucket cannot split otherwise, buckets that chain
 texts with equal hashes, and a comparison of the bytes before two texts count
-as equal. The entries are stored as Parquet in the shared work folder, from
-where each document finds its group."""
+as equal. The entries are stored as Parquet in the shared work folder, under
+their owner and bucket. Each document finds its group there by the digest of its
+text."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def _folded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = ExtendibleIndex()
+    index, owner = ExtendibleIndex(), TaskContext.get().partitionId()
     for batch in batches:
         for code, text, digest, doc_id, rows in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             index.add(code & (2**64 - 1), text, digest, doc_id, rows)
@@ -100,6 +102,7 @@ def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         entries = [entry for chain in bucket.chains.values() for entry in chain]
         yield pa.record_batch(
             {
+                "owner": pa.array([owner] * len(entries), pa.int32()),
                 "bucket": pa.array([place] * len(entries), pa.int64()),
                 "depth": pa.array([bucket.depth] * len(entries), pa.int32()),
                 "text_sha256": pa.array([x[1] for x in entries], pa.string()),
@@ -116,9 +119,10 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(documents: DataFrame) -> DataFrame:
-    """One row per distinct text: ``bucket``, ``depth``, ``text_sha256``, ``keep_id``, ``group_size``.
+    """One row per distinct text: ``owner``, ``bucket``, ``depth``, ``text_sha256``, ``keep_id``, ``group_size``.
 
-    The number of owners follows from the bytes of all texts, so one owner's
+    Owners follow each other in the order of their hash ranges. A bucket holds
+    the owner's hashes that end in the ``depth`` bits of its number. The number of owners follows from the bytes of all texts, so one owner's
     share fits a task at any size."""
     spark = documents.sparkSession
     ship_package(spark)
@@ -126,8 +130,8 @@ def build_index(documents: DataFrame) -> DataFrame:
     folded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _folded_texts, "code long, text binary, digest string, doc_id long, rows long"
     )
-    entries = folded.repartition(max(1, -(-volume // OWNER_BYTES)), "code").mapInArrow(
-        _index_entries, "bucket long, depth int, text_sha256 string, keep_id long, group_size long"
+    entries = folded.repartitionByRange(max(1, -(-volume // OWNER_BYTES)), "code").mapInArrow(
+        _index_entries, "owner int, bucket long, depth int, text_sha256 string, keep_id long, group_size long"
     )
     return materialize(entries, new_work_dir(spark, "exact_index"))
 

@@ -7,9 +7,9 @@ from collections import Counter
 
 import pytest
 
-from loadshape.llm import near_dedup
+from loadshape.llm import exact_dedup, near_dedup
 from loadshape.llm.components import connected_components
-from loadshape.llm.exact_dedup import ExtendibleIndex, equal_texts, without_copies
+from loadshape.llm.exact_dedup import ExtendibleIndex, build_index, equal_texts, without_copies
 from loadshape.llm.near_dedup import near_copies, without_near_copies
 from loadshape.llm.repeated_passages import without_repeated_passages
 
@@ -65,6 +65,19 @@ def test_index_splits_and_chains():
     assert [e for e in entries if e[2] == 99] == [[b"text 0", "", 99, 4]]
 
 
+def test_owners_hold_ranges_of_the_hash(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "OWNER_BYTES", 5000)
+    rows = build_index(table(spark, [(i, f"text {i}") for i in range(3000)])).collect()
+    codes, depths = {}, {}
+    for r in rows:
+        code = int.from_bytes(bytes.fromhex(r.text_sha256)[:8], "little", signed=True)
+        codes.setdefault(r.owner, []).append(code)
+        assert code % (1 << r.depth) == r.bucket and depths.setdefault((r.owner, r.bucket), r.depth) == r.depth
+    ranges = [(min(codes[owner]), max(codes[owner])) for owner in sorted(codes)]
+    assert len(rows) == 3000 and len(ranges) > 3 and max(depths.values()) > 0
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (103, 101), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
