@@ -191,8 +191,9 @@ def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest ``doc_id`` reachable over links, and that
     document is kept. Texts with equal shingle sets are linked; texts without
     words are linked with nothing. Rows without ``doc_id`` join components but
-    never name them, unless no member has an id. The text key and the number of
-    ``copies`` of the same row come along for joining."""
+    never name them, unless no member has an id. The text key, the number of
+    ``copies`` of the same row and the ``component`` come along for joining; it
+    tells components of the same name apart, and is null for texts without words."""
     spark = documents.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "near_copies")
@@ -220,17 +221,22 @@ def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80) ->
     least = nodes.select(F.col("node").alias("_node"), "least_id").join(found, F.col("_node") == F.col("node"), "left")
     least = least.select("_node", "least_id", F.coalesce("component", "_node").alias("_component"))
     named = least.groupBy(F.col("_component").alias("_name")).agg(F.min("least_id").alias("_first"))
-    named = least.join(named, F.col("_component") == F.col("_name")).select("_node", "_first")
+    named = least.join(named, F.col("_component") == F.col("_name")).select("_node", "_first", "_component")
     return (
         rows.join(named, F.col("node") == F.col("_node"), "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("_first")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-        .select("doc_id", "n_shingles", "component_id", "kept", TEXT_KEY, "copies")
+        .select("doc_id", "n_shingles", "component_id", "kept", TEXT_KEY, "copies", F.col("_component").alias("component"))
     )
 
 
 def without_near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each component."""
+    """``documents`` with one document of each component.
+
+    Where several rows of a component have its smallest ``doc_id``, or none has
+    one, the row with the smallest text key stays."""
     kept = near_copies(documents, words_each, percent).where("kept")
-    return one_row_each(documents, kept.select("doc_id", TEXT_KEY, "copies").distinct())
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", TEXT_KEY))
+    chosen = kept.groupBy("component", alone.alias("_alone")).agg(F.min(F.struct("doc_id", TEXT_KEY, "copies")).alias("_row"))
+    return one_row_each(documents, chosen.select("_row.*"))

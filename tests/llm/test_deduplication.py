@@ -108,6 +108,16 @@ def test_near_copies(spark, odd_rows, each, block, monkeypatch):
     assert {r.doc_id for r in kept} == {component for _, _, component in wanted} | {None}
 
 
+def test_one_near_copy_stays_without_ids_or_with_equal_ids(spark):
+    """Made-up texts: each letter stands for one text, and its copies differ in the last word."""
+    text = lambda letter, last: " ".join(f"{letter}{i}" for i in range(60)) + f" {last}"
+    rows = [(None, text("a", i)) for i in range(3)] + [(None, text("b", i)) for i in range(2)]
+    rows += [(7, text("c", i)) for i in range(3)] + [(8, text("c", 9)), (7, text("d", 0)), (None, ""), (None, " "), (7, "")]
+    for order in (rows, rows[::-1]):
+        kept = [(r.doc_id, r.text[:1]) for r in without_near_copies(table(spark, order)).collect()]
+        assert sorted(kept, key=str) == sorted([(None, "a"), (None, "b"), (7, "c"), (7, "d"), (None, ""), (None, " "), (7, "")], key=str)
+
+
 def test_repeated_passages(spark, odd_rows):
     rows = [(n, text) for n, (_, text) in enumerate(odd_rows)]
     texts = [(text or "").encode() for _, text in rows]
