@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.llm.exact_dedup import equal_texts
+from loadshape.llm.fill_in_middle import fill_in_middle, restored_text
 from loadshape.llm.labelled import held_out
 from loadshape.llm.line_rules import line_verdicts
 from loadshape.llm.mixing import mix_sources
@@ -18,6 +19,7 @@ from loadshape.llm.near_dedup import near_copies
 from loadshape.llm.packing import pack_pieces, token_pieces
 from loadshape.llm.quality_model import scored_quality
 from loadshape.llm.repeated_passages import without_repeated_passages
+from loadshape.llm.secret_scan import BASE_KINDS, secret_spans
 from loadshape.llm.sharding import shuffle_into_shards
 from loadshape.llm.token_counts import token_counts
 from loadshape.llm.toxicity import scored_toxicity
@@ -104,3 +106,25 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to, on shingles of two words."""
     groups = near_copies(read_table(spark, data_dir, "documents"), words_each=2)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts by pattern, and all spans as ``kind:start:end``."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return secret_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    rearranged = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
