@@ -17,6 +17,7 @@ HOURS = 24
 SERIES = "series_id"
 MAPE_FLOOR = 0.1
 TRAIN_SHARE = 0.8
+LEAST_DEVIATION = 1e-9
 SCORING_HOLDBACK = 2
 
 # Forecaster families and the layer widths of their topologies, as the sweep
@@ -62,16 +63,19 @@ def require_consecutive_days(series: DataFrame) -> None:
 
 
 def hourly_stats(series: DataFrame) -> DataFrame:
-    """Per series and hour: the mean and the population deviation, with a
-    deviation of 0 replaced by 1 so a constant hour scales to 0."""
+    """Per series and hour: the mean and the population deviation. Partial sums leave
+    a constant hour with a deviation of about 1e-17, so one below ``LEAST_DEVIATION``
+    counts as 1, and the mean of such an hour is its own value: it scales to 0."""
     aggs = []
     for h in range(HOURS):
-        aggs += [F.avg(F.col("profile")[h]).alias(f"m{h}"), F.stddev_pop(F.col("profile")[h]).alias(f"s{h}")]
+        x = F.col("profile")[h]
+        aggs += [F.avg(x).alias(f"m{h}"), F.stddev_pop(x).alias(f"s{h}"), F.min(x).alias(f"lo{h}")]
     g = series.groupBy(SERIES).agg(*aggs)
+    constant = [F.col(f"s{h}") < LEAST_DEVIATION for h in range(HOURS)]
     return g.select(
         SERIES,
-        F.array(*[F.col(f"m{h}") for h in range(HOURS)]).alias("mean"),
-        F.array(*[F.when(F.col(f"s{h}") == 0, F.lit(1.0)).otherwise(F.col(f"s{h}")) for h in range(HOURS)]).alias("sd"),
+        F.array(*[F.when(constant[h], F.col(f"lo{h}")).otherwise(F.col(f"m{h}")) for h in range(HOURS)]).alias("mean"),
+        F.array(*[F.when(constant[h], F.lit(1.0)).otherwise(F.col(f"s{h}")) for h in range(HOURS)]).alias("sd"),
     )
 
 
@@ -152,7 +156,7 @@ def scaled_training_sets(series: DataFrame, keys: list[str], p: int) -> tuple[Da
         F.array(*[F.avg(F.col("profile")[h]) for h in range(HOURS)]).alias("mean"),
         F.array(*[F.stddev_pop(F.col("profile")[h]) for h in range(HOURS)]).alias("sd"),
     )
-    stats = stats.withColumn("sd", F.transform("sd", lambda s: F.when(s < 1e-9, 1.0).otherwise(s)))
+    stats = stats.withColumn("sd", F.transform("sd", lambda s: F.when(s < LEAST_DEVIATION, 1.0).otherwise(s)))
 
     def scaled(profile: Column) -> Column:
         return F.zip_with(F.zip_with(profile, "mean", lambda v, m: v - m), "sd", lambda v, s: v / s)

@@ -56,12 +56,12 @@ FROM ({FORECAST_EXAMPLES_SQL})
 
 
 # Reference SQL (DuckDB): z-scored hours with each series' own mean and
-# population deviation (1 where it is 0).
+# population deviation (1 where an hour is constant).
 STANDARDIZED_SERIES_SQL = (
     f"WITH s AS ({STAGE_SERIES_SQL}), st AS (SELECT series_id, ["
     + ", ".join(f"avg(profile[{h}])" for h in range(1, 25))
     + "] AS m, ["
-    + ", ".join(f"CASE WHEN stddev_pop(profile[{h}]) = 0 THEN 1.0 ELSE stddev_pop(profile[{h}]) END" for h in range(1, 25))
+    + ", ".join(f"CASE WHEN stddev_pop(profile[{h}]) < 1e-9 THEN 1.0 ELSE stddev_pop(profile[{h}]) END" for h in range(1, 25))
     + """] AS sd FROM s GROUP BY series_id)
 SELECT s.series_id, s.line_no, s.day, [(s.profile[h] - st.m[h]) / st.sd[h] for h in range(1, 25)] AS scaled
 FROM s JOIN st USING (series_id)

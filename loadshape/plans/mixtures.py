@@ -3,6 +3,8 @@ single EM steps from stored start models."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -256,23 +258,24 @@ def em_step_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return em_step_from_store(spark, data_dir, "f", 4)
 
 
-def em_iterations(spark: SparkSession, data_dir: str, cov1: str = "d", k1: int = 8, steps: int = 10) -> DataFrame:
-    """``steps`` EM steps from a stored start model, tracing the
-    log-likelihood of the data before each step."""
+LEAST_VARIANCE = 1e-6
+
+
+def em_iterations_diagonal(spark: SparkSession, data_dir: str, k1: int = 8, steps: int = 10) -> DataFrame:
+    """``steps`` EM steps of the stored diagonal model with ``k1`` components, tracing
+    the log-likelihood of the data before each step.
+
+    Variances below ``LEAST_VARIANCE`` are raised to it after every step. Without
+    that, a component collapses onto profiles that share a value."""
     profiles = materialized_profiles(spark, data_dir, "em_iterations")
-    mix = _start_model(spark, data_dir, cov1, k1)
+    mix = _start_model(spark, data_dir, "d", k1)
     rows = []
     for step in range(1, steps + 1):
         (res,) = mx.em_step(profiles, "profile", [mix], exact=True)
-        mix = res.mixture
+        mix = replace(res.mixture, covs=np.maximum(res.mixture.covs, LEAST_VARIANCE), prepared=None)
         for j in range(mix.k):
             rows.append(
                 (step, j, float(mix.weights[j]), mix.means[j].tolist(), np.ravel(mix.covs[j]).tolist(), float(res.log_likelihood))
             )
     schema = "step int, component int, weight double, mean array<double>, variance array<double>, log_likelihood double"
     return spark.createDataFrame(rows, schema)
-
-
-def em_iterations_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten EM steps of the stored eight-component diagonal model."""
-    return em_iterations(spark, data_dir, "d", 8, 10)

@@ -8,18 +8,35 @@
   swaps in only the partitions present in the data (dynamic overwrite).
 
 Rows are rebalanced by key before a write, so adaptive execution gives a hot key
-(one meter, one day, one model) several tasks and files."""
+(one meter, one day, one model) several tasks and files. A small result with many
+folders costs time for each folder, not each byte, so it is spread over all cores too."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadshape.functions import calendar as cal
 
 DEFAULT_CUSTOMER_BUCKETS = 64
+LEAST_TASK_BYTES = "16k"
+
+
+@contextmanager
+def spread_over_cores(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep a task for every core, however few bytes each gets."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, LEAST_TASK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def customer_bucket(customer_id: F.Column, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> F.Column:
@@ -73,7 +90,8 @@ def write_partitioned(
     writer = out.write.mode("overwrite").partitionBy(*keys).format(fmt)
     if replace_keys:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    with spread_over_cores(df.sparkSession):
+        writer.save(path)
 
 
 def flatten_arrays_for_csv(df: DataFrame) -> DataFrame:

@@ -33,6 +33,41 @@ def test_line_numbers_across_splits(spark, tmp_path):
     assert {(r.event_key, r.controlled_load_kwh, r.gross_generation_kwh) for r in rows} == {('note, "quoted"', None, "")}
 
 
+def test_line_breaks_in_quoted_fields(spark, tmp_path):
+    """Made-up notes of one to 60 lines, also across splits of a file, and a quote that is never closed."""
+    notes = ["plain", 'two\nlines, "quoted"', "\n\n", "a\r\nb", "\n".join(f"row {n}" for n in range(60)), ""]
+    lines, starts, number = [], {}, 1
+    for i in range(400):
+        note = notes[i % len(notes)]
+        quoted = '"' + note.replace('"', '""') + '"'
+        starts[number] = (str(i), note)
+        lines.append(f"{1000 + i % 3},2012-01-01 {i % 24:02d}:00:00,{i},{quoted},2.5")
+        number += 1 + note.count("\n")
+    lines.append('1000,2012-01-02 01:00:00,400,5" pipe,2.5')
+    starts[number] = ("400", '5" pipe')
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "part_001.csv").write_bytes("\r\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = ix.number_csv_lines(spark, str(tmp_path / "export"), str(tmp_path / "stage")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.line_no: (r.calendar_key, r.event_key) for r in rows} == starts and len(rows) == 401
+    assert {r.general_supply_kwh for r in rows} == {"2.5"}
+
+
+def test_only_files_of_chosen_shards_are_read(spark, tmp_path):
+    write_export(tmp_path / "export", [reading(i) for i in range(900)], 12)
+    chosen = ix.read_interval_csv(spark, str(tmp_path / "export"), first=9, last=10)
+    assert sorted(file[-12:] for file in chosen.inputFiles()) == ["part_009.csv", "part_010.csv"]
+    assert chosen.count() == 150 and {r.shard for r in chosen.select("shard").distinct().collect()} == {"009", "010"}
+    assert ix.read_interval_csv(spark, str(tmp_path / "export"), first=12).count() == 0
+    ix.read_interval_csv(spark, str(tmp_path / "export")).write.partitionBy("shard").parquet(str(tmp_path / "stored"))
+    files = ix.shard_files(spark, str(tmp_path / "stored"), 0, 3)
+    assert {file.split("/shard=")[1][:3] for file in files} == {"000", "001", "002", "003"}
+
+
 def test_files_make_no_difference_and_reruns_replace(spark, tmp_path):
     lines = [reading(i) for i in range(300)] + ["1001", "1002,2012-01-01 10:00:00,1,0,n/a", "1009,2012-01-01 10:00:00"]
     results = []

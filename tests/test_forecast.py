@@ -36,6 +36,14 @@ def test_examples_and_split(spark):
     assert sum(r.is_train for r in split) == 12
 
 
+def test_constant_hours_scale_to_zero(spark):
+    start = dt.date(2012, 1, 1)
+    rows = [("s/1", d, start + dt.timedelta(days=d), 1, [0.1 * h if h else float(d) for h in range(24)]) for d in range(1000)]
+    series = spark.createDataFrame(rows, SERIES_SCHEMA).repartition(7)
+    scaled = np.array([r.scaled for r in fc.standardize(series, fc.hourly_stats(series)).collect()])
+    assert (scaled[:, 1:] == 0).all() and scaled[:, 0].std() == pytest.approx(1)
+
+
 def test_persistence_errors(spark):
     preds = fc.persistence_examples(linear_series(spark), [3]).drop("p")
     e1 = fc.forecast_errors(preds, ["series_id"]).first()

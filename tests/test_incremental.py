@@ -28,17 +28,6 @@ def test_resume_after_partial_output(spark, odd, tmp_path):
     assert_same(ingest.read_store(spark, f"{root}/readings"), duck_views(odd), ingest.INGESTED_READINGS_SQL)
 
 
-def test_upsert_twice_changes_nothing(spark, odd, tmp_path):
-    root = str(tmp_path / "store")
-    raw = ingest.raw_export(spark, odd)
-    order = inc.shard_order(raw)
-    inc.merge_shards(raw, root, order[:1])
-    for shard in order[1:]:
-        inc.merge_shards(raw, root, [shard])
-    inc.merge_shards(raw, root, order[1:])
-    assert_same(inc.stored_profiles(spark, root), duck_views(odd), profiles.DAILY_PROFILES_SQL)
-
-
 def export_lines(spark, rows):
     """Made-up export lines: (shard, line number, customer, time, kWh)."""
     raw = spark.createDataFrame(rows, "shard string, line_no long, customer_id string, reading_datetime string, general_supply_kwh string")

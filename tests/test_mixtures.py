@@ -136,16 +136,29 @@ def test_single_component_fit(spark, sf001):
     assert np.allclose(got["f"].cov_values, np.cov(x.T, bias=True).ravel())
 
 
-def test_em_never_decreases(spark, sf001):
-    steps = M.em_iterations_diagonal(spark, sf001).collect()
-    ll = {}
-    for r in steps:
-        ll[r.step] = r.log_likelihood
-    vals = [ll[s] for s in sorted(ll)]
-    for a, b in zip(vals, vals[1:]):
-        # Without a variance floor a component can collapse onto rows with
-        # one equal hour; from then on the likelihood stays unbounded.
-        assert b == a if math.isinf(a) else b >= a - 1e-9 * abs(a)
+def test_em_steps_with_a_variance_floor(spark, sf001):
+    """Every one of ten steps against NumPy; some components collapse onto profiles that share a value."""
+    found = {(r.step, r.component): r for r in M.em_iterations_diagonal(spark, sf001).collect()}
+    x = np.stack(list(_profiles_np(duck_views(sf001)).values()))
+    start = M._start_model(spark, sf001, "d", 8)
+    weights, means, variances, before = start.weights, start.means, start.covs, -math.inf
+    for step in range(1, 11):
+        with np.errstate(divide="ignore"):
+            density = np.stack(
+                [np.log(w) - 0.5 * (np.log(2 * np.pi * v) + (x - m) ** 2 / v).sum(axis=1) for w, m, v in zip(weights, means, variances)], axis=1
+            )
+        total = np.logaddexp.reduce(density, axis=1)
+        r = np.exp(density - total[:, None])
+        assert math.isfinite(total.sum()) and total.sum() >= before - 1e-9 * abs(before)
+        before, weights = total.sum(), r.mean(axis=0)
+        means = r.T @ x / r.sum(axis=0)[:, None]
+        variances = np.stack([np.maximum(r[:, j] @ (x - means[j]) ** 2 / r[:, j].sum(), 1e-6) for j in range(8)])
+        for j in range(8):
+            row = found[step, j]
+            assert row.log_likelihood == pytest.approx(before, rel=1e-8)
+            assert row.weight == pytest.approx(weights[j], rel=1e-6) and np.allclose(row.mean, means[j], rtol=1e-6, atol=1e-9)
+            assert np.allclose(row.variance, variances[j], rtol=1e-5, atol=1e-10) and min(row.variance) >= 1e-6
+    assert any(1e-6 in row.variance for row in found.values())
 
 
 def test_model_chunks_cover_all(spark, odd):
