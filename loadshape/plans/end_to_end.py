@@ -27,6 +27,34 @@ def readings_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_signatures(stored, work)
 
 
+FAMILY = [*LEVEL1_KEY, "pct"]
+
+
+def needed_day_types(day_types: DataFrame, segment_models: DataFrame) -> DataFrame:
+    """The day-type models that segment models build on."""
+    return day_types.join(segment_models.select(*LEVEL1_KEY).distinct(), LEVEL1_KEY, "left_semi")
+
+
+def needed_features(labels: DataFrame, segment_models: DataFrame) -> DataFrame:
+    """Share vectors of labelled customers, for the day types and significance levels of the segment models."""
+    signatures = sg.customer_signatures(labels)
+    return sg.segment_features(signatures.join(segment_models.select(*FAMILY).distinct(), FAMILY, "left_semi"))
+
+
+def likeliest_segments(features: DataFrame, segment_models: DataFrame) -> DataFrame:
+    """The segment with the highest probability, and that probability, for every customer and model."""
+    scored = mx.score_in_chunks(
+        segment_models,
+        LEVEL2_KEY,
+        "cov2",
+        lambda ms: mx.score_rows(features, ms, ["customer_id"], "features", LEVEL2_KEY, match={c: c for c in FAMILY}, emit="posterior"),
+    )
+    highest = F.array_max("posterior")
+    return scored.select(
+        *LEVEL2_KEY, "customer_id", (F.array_position("posterior", highest) - 1).cast("int").alias("segment"), highest.alias("posterior")
+    )
+
+
 def place_customers_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment, and its probability, under every stored segment model.
 
@@ -35,22 +63,9 @@ def place_customers_in_segments(spark: SparkSession, data_dir: str) -> DataFrame
     Segment labels are written per model key."""
     work = new_work_dir(spark, "customer_places")
     models = _level2(spark, data_dir)
-    day_types = _level1(spark, data_dir).join(models.select(*LEVEL1_KEY).distinct(), LEVEL1_KEY, "left_semi")
     profiles = materialized_profiles(spark, data_dir, "customer_places")
-    signatures = sg.customer_signatures(label_profiles(profiles, day_types))
-    family = [*LEVEL1_KEY, "pct"]
-    features = sg.segment_features(signatures.join(models.select(*family).distinct(), family, "left_semi"))
-    features = materialize(features, f"{work}/features")
-    scored = mx.score_in_chunks(
-        models,
-        LEVEL2_KEY,
-        "cov2",
-        lambda ms: mx.score_rows(features, ms, ["customer_id"], "features", LEVEL2_KEY, match={c: c for c in family}, emit="posterior"),
-    )
-    highest = F.array_max("posterior")
-    placed = scored.select(
-        *LEVEL2_KEY, "customer_id", (F.array_position("posterior", highest) - 1).cast("int").alias("segment"), highest.alias("posterior")
-    )
-    sinks.write_partitioned(placed, f"{work}/segments", LEVEL2_KEY)
+    labels = label_profiles(profiles, needed_day_types(_level1(spark, data_dir), models))
+    features = materialize(needed_features(labels, models), f"{work}/features")
+    sinks.write_partitioned(likeliest_segments(features, models), f"{work}/segments", LEVEL2_KEY)
     schema = "customer_id string, segment int, posterior double, cov1 string, k1 int, pct int, cov2 string, k2 int"
     return sinks.read_partitioned(spark, f"{work}/segments", schema).select(*LEVEL2_KEY, "customer_id", "segment", "posterior")

@@ -18,9 +18,9 @@ from loadshape.operators import readings as rd
 from loadshape.plans.ingest import raw_export
 from loadshape.session import materialize, new_work_dir
 from loadshape.sources import interval_export as ix
-from loadshape.sources.published import GONE, PublishedStore, Snapshot
+from loadshape.sources.published import GONE, Part, PublishedStore, Snapshot
 
-SHARD_SUMS, PROFILES = "shard_sums", "profiles"
+SHARD_SUMS, PROFILES = "shard_sums", "profile_sums"
 CUSTOMER_DAY = ["customer_id", "day"]
 HOUR_SUMS = [f"h{h:02d}" for h in range(pf.HOURS)]
 SUMS = ["n_readings", *HOUR_SUMS]
@@ -46,13 +46,10 @@ def month_number(day: F.Column) -> F.Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
-def merge_shards(raw: DataFrame, store: PublishedStore, shards: Sequence[str], stage: str) -> tuple[Snapshot, DataFrame]:
-    """Merge all lines of ``shards`` in ``raw`` into the profiles of ``store``.
-
-    A shard that the store knows is replaced, with every day it no longer holds. Returns the new
-    version and the customer-days that changed, as ``profiles`` has them; ``stage`` takes
-    the differences. Merging the same lines again changes none."""
-    now = store.snapshot()
+def written_merge(
+    raw: DataFrame, store: PublishedStore, now: Snapshot, shards: Sequence[str], stage: str
+) -> tuple[dict[str, dict[str, Part]], DataFrame]:
+    """Write what ``merge_shards`` publishes: the parts of both tables, and the customer-days that change."""
     written = store.write(shard_sums(raw.where(F.col("shard").isin(list(shards)))))
     arrived = now.open(written)
     held = stored_sums(now, shards)
@@ -67,7 +64,17 @@ def merge_shards(raw: DataFrame, store: PublishedStore, shards: Sequence[str], s
         changed = differences.join(old, same, "left").select(*PROFILE_KEY, *((F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in SUMS))
     parts = store.change(now, PROFILES, changed.withColumn(GONE, F.col("n_readings") == 0), PROFILE_KEY, ["month"])
     shard_parts = now.parts(SHARD_SUMS) | dict.fromkeys(shards, written)
-    return store.publish({PROFILES: parts, SHARD_SUMS: shard_parts}), differences.select(*CUSTOMER_DAY)
+    return {PROFILES: parts, SHARD_SUMS: shard_parts}, differences.select("month", *CUSTOMER_DAY)
+
+
+def merge_shards(raw: DataFrame, store: PublishedStore, shards: Sequence[str], stage: str) -> tuple[Snapshot, DataFrame]:
+    """Merge all lines of ``shards`` in ``raw`` into the profiles of ``store``.
+
+    A shard that the store knows is replaced, with every day it no longer holds. Returns the new
+    version and the customer-days that changed; ``stage`` takes the differences. Merging the same
+    lines again changes none."""
+    parts, changed = written_merge(raw, store, store.snapshot(), shards, stage)
+    return store.publish(parts), changed.select(*CUSTOMER_DAY)
 
 
 def current_profiles(now: Snapshot, where: str | F.Column = "true") -> DataFrame:

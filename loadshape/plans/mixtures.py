@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadshape.operators import mixture as mx
-from loadshape.plans.profiles import materialized_profiles, profiles_from_export
+from loadshape.plans.profiles import materialized_profiles, profiles_from_export, published_profiles
 from loadshape.plans.stage import read_share_vectors
 from loadshape.session import materialize, new_work_dir
 from loadshape.sources import model_store, sinks
+from loadshape.sources.published import PublishedStore
 from loadshape.sources.tables import MIXTURE_MODELS, read_table
 
 LEVEL1_KEY = ["cov1", "k1"]
@@ -68,16 +69,13 @@ def label_profiles(profiles: DataFrame, level1_models: DataFrame) -> DataFrame:
     ).select("cov1", "k1", "customer_id", "day", "cluster")
 
 
-def label_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day labels of every profile under every usable day-type model, written
-    per model key."""
-    work = new_work_dir(spark, "day_labels")
-    models = _level1(spark, data_dir)
-    labels = label_profiles(profiles_from_export(spark, data_dir), models)
-    sinks.write_partitioned(labels, f"{work}/labels", LEVEL1_KEY)
-    return sinks.read_partitioned(spark, f"{work}/labels", "customer_id string, day date, cluster int, cov1 string, k1 int").select(
-        "cov1", "k1", "customer_id", "day", "cluster"
-    )
+def label_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Day labels of every profile under every usable day-type model, published in
+    ``store`` as ``day_labels``, one folder per model. Profiles come from the same
+    store if they are there."""
+    published = PublishedStore(spark, store or new_work_dir(spark, "day_labels"))
+    labels = label_profiles(published_profiles(spark, data_dir, store), _level1(spark, data_dir))
+    return published.replace({"day_labels": labels}, {"day_labels": LEVEL1_KEY}).read("day_labels")
 
 
 def bic_curves(spark: SparkSession, data_dir: str) -> DataFrame:

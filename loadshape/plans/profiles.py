@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadshape.functions import calendar as cal
 from loadshape.operators import profiles as pf
 from loadshape.operators import readings as rd
 from loadshape.plans.ingest import INGESTED_READINGS_SQL, raw_export, store_lines
@@ -14,6 +15,7 @@ from loadshape.session import materialize, new_work_dir
 from loadshape.sources import interval_export as ix
 from loadshape.sources import sinks
 from loadshape.sources import stage_files as sf
+from loadshape.sources.published import PublishedStore
 from loadshape.sources.tables import STAGE_LINES, read_table
 
 # Reference SQL (DuckDB) for daily profiles: the validated readings of
@@ -70,22 +72,32 @@ def materialized_profiles(spark: SparkSession, data_dir: str, job: str) -> DataF
     return materialize(profiles_from_export(spark, data_dir), f"{new_work_dir(spark, job)}/profiles")
 
 
-def build_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+BY_DAY, BY_CUSTOMER = "profiles_by_day", "profiles_by_customer"
+
+
+def build_daily_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The flagship job: raw export in, daily profiles out.
 
-    Profiles are stored twice: under one ``day_key=yyyyMMdd`` folder per day,
-    and by customer bucket so one customer is read alone. Both stores are
-    overwritten on a rerun. The export is read and aggregated once; the
-    profiles (1/48 of the readings or less) are kept on executors, spilling to
-    disk, while both layouts are written."""
-    work = new_work_dir(spark, "daily_profiles")
+    Profiles are published in ``store`` twice: under one ``day_key=yyyyMMdd`` folder
+    per day, and by customer bucket so one customer is read alone. A rerun replaces
+    both at once. The export is read and aggregated once; the profiles (1/48 of the
+    readings or less) are kept on executors, spilling to disk, while both layouts are
+    written."""
+    published = PublishedStore(spark, store or new_work_dir(spark, "daily_profiles"))
     profiles = profiles_from_export(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_by_day(profiles, f"{work}/profiles_by_day")
-        sinks.write_by_customer(profiles, f"{work}/profiles_by_customer")
+        by_day = published.write(profiles.withColumn("day_key", cal.day_key(F.col("day"))), ["day_key"])
+        buckets = profiles.withColumn("customer_bucket", sinks.customer_bucket(F.col("customer_id")))
+        by_customer = published.write(buckets, ["customer_bucket"], ["customer_id"])
     finally:
         profiles.unpersist()
-    return spark.read.parquet(f"{work}/profiles_by_customer").select(*pf.PROFILE_COLUMNS)
+    return published.publish({BY_DAY: {"0": by_day}, BY_CUSTOMER: {"0": by_customer}}).read(BY_CUSTOMER).select(*pf.PROFILE_COLUMNS)
+
+
+def published_profiles(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The daily profiles that ``build_daily_profiles`` left in ``store``; without any, those of the export."""
+    now = store and PublishedStore(spark, store).snapshot()
+    return now.read(BY_CUSTOMER).select(*pf.PROFILE_COLUMNS) if now and now.parts(BY_CUSTOMER) else profiles_from_export(spark, data_dir)
 
 
 def profiles_from_csv(spark: SparkSession, export: str, store: str) -> DataFrame:
@@ -109,14 +121,13 @@ def stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.read_stage_profiles(read_table(spark, data_dir, STAGE_LINES))
 
 
-def assemble_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UNION ALL of fresh profiles ('readings') and saved profile stage files
-    ('stage') as 24-value training rows; written with overwrite so a rerun
-    never doubles rows."""
-    matrix = pf.merge_profile_sets(
-        readings=profiles_from_export(spark, data_dir), stage=stage_profiles(spark, data_dir)
-    )
-    return materialize(matrix, f"{new_work_dir(spark, 'training_matrix')}/matrix")
+def assemble_training_matrix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """UNION ALL of daily profiles ('readings') and saved profile stage files
+    ('stage') as 24-value training rows, published in ``store`` as ``training_matrix``;
+    a rerun replaces them and never doubles rows."""
+    matrix = pf.merge_profile_sets(readings=published_profiles(spark, data_dir, store), stage=stage_profiles(spark, data_dir))
+    published = PublishedStore(spark, store or new_work_dir(spark, "training_matrix"))
+    return published.replace({"training_matrix": matrix}).read("training_matrix")
 
 
 def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadshape.operators import segments as seg
 from loadshape.operators import selection as sel
-from loadshape.plans.profiles import DAILY_PROFILES_SQL, profiles_from_export
+from loadshape.plans.profiles import DAILY_PROFILES_SQL, published_profiles
 from loadshape.plans.stage import STAGE_ENTROPY_SQL, read_stage_entropy
 from loadshape.session import new_work_dir
 from loadshape.sources import sinks
+from loadshape.sources.published import PublishedStore
 from loadshape.sources.tables import CUSTOMER_SEGMENTS, read_table
 
 _SHORTLIST_VALUES = ", ".join(f"('{c1}', {k1}, {p}, '{c2}', {k2})" for c1, k1, p, c2, k2 in seg.DEFAULT_SHORTLIST)
@@ -68,31 +69,23 @@ def shortlisted_labels(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT
     )
 
 
-def segment_members(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT_SHORTLIST) -> DataFrame:
-    """Every daily profile attached to its customer's shortlisted segments."""
+def segment_members(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT_SHORTLIST, store: str | None = None) -> DataFrame:
+    """Every daily profile, published in ``store`` or new, attached to its customer's shortlisted segments."""
     return seg.segment_members(
-        customer_segments(spark, data_dir), seg.shortlist_frame(spark, shortlist), profiles_from_export(spark, data_dir)
+        customer_segments(spark, data_dir), seg.shortlist_frame(spark, shortlist), published_profiles(spark, data_dir, store)
     )
 
 
 SERIES_COLUMNS = ["cov1", "k1", "pct", "cov2", "k2", "segment", "day", "dow", "n_customers", "profile"]
-SERIES_STORE_SCHEMA = (
-    "day date, dow int, n_customers bigint, profile array<double>, "
-    "cov1 string, k1 int, pct int, cov2 string, k2 int, segment int"
-)
-
-
-def write_series(curves: DataFrame, path: str) -> None:
-    """One day-ordered series per model key and segment, replacing the store."""
-    sinks.write_partitioned(curves, path, [*seg.SEGMENT_MODEL, "segment"], sort_by=["day"])
 
 
-def segment_series_datasets(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT_SHORTLIST) -> DataFrame:
-    """Mean daily load curve of every shortlisted segment, written as one
-    day-ordered series per model and segment."""
-    work = new_work_dir(spark, "segment_series")
-    write_series(seg.segment_curves(segment_members(spark, data_dir, shortlist)), f"{work}/series")
-    return sinks.read_partitioned(spark, f"{work}/series", SERIES_STORE_SCHEMA).select(*SERIES_COLUMNS)
+def segment_series_datasets(spark: SparkSession, data_dir: str, shortlist=seg.DEFAULT_SHORTLIST, store: str | None = None) -> DataFrame:
+    """Mean daily load curve of every shortlisted segment, published in ``store`` as
+    ``segment_series``: one day-ordered series per model and segment."""
+    published = PublishedStore(spark, store or new_work_dir(spark, "segment_series"))
+    curves = seg.segment_curves(segment_members(spark, data_dir, shortlist, store))
+    series = published.write(curves, [*seg.SEGMENT_MODEL, "segment"], ["day"])
+    return published.publish({"segment_series": {"0": series}}).read("segment_series").select(*SERIES_COLUMNS)
 
 
 def entropy_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

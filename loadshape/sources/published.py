@@ -43,6 +43,14 @@ def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(named, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}_of_right")) for k in keys)), how)
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What makes ``new`` of ``old``: rows that are new or changed, and keys that are gone."""
+    columns = new.columns
+    removed = _matching(old, new, keys, "left_anti")
+    kept = [F.col(c) if c in keys else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in columns]
+    return new.subtract(old.select(columns)).withColumn(GONE, F.lit(False)).unionByName(removed.select(*kept, F.lit(True).alias(GONE)))
+
+
 class Snapshot:
     """One version of a store. It stays readable whatever is published later."""
 
@@ -58,6 +66,10 @@ class Snapshot:
         schema = StructType.fromJson(json.loads(part.schema))
         return self.spark.read.schema(schema).parquet(f"{self.path}/data/{part.folder}").select(*(f"`{name}`" for name in schema.names))
 
+    def including(self, tables: Mapping[str, Mapping[str, Part]]) -> Snapshot:
+        """The same version with written but unpublished parts in ``tables``."""
+        return Snapshot(self.spark, self.path, self.version, {**self.tables, **tables})
+
     def layers(self, table: str) -> list[DataFrame]:
         parts = self.parts(table)
         return [self.open(parts[number]) for number in sorted(parts, key=int)]
@@ -92,11 +104,11 @@ class PublishedStore:
             tables.setdefault(table, {})[number] = Part(folder, schema)
         return Snapshot(self.spark, self.path, row["version"] if row else 0, tables)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """Write a folder that no version lists yet."""
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Part:
+        """Write a folder that no version lists yet, in sub-folders by ``partition_by``, each file sorted."""
         folder = uuid.uuid4().hex
         if partition_by:
-            sinks.write_partitioned(df, f"{self.path}/data/{folder}", list(partition_by))
+            sinks.write_partitioned(df, f"{self.path}/data/{folder}", list(partition_by), sort_by=list(sort_by))
         else:
             df.write.parquet(f"{self.path}/data/{folder}")
         return Part(folder, df.schema.json())
@@ -122,5 +134,5 @@ class PublishedStore:
         parts[str(len(parts))] = self.write(rows, partition_by)
         if len(parts) <= MOST_LAYERS:
             return parts
-        whole = Snapshot(self.spark, self.path, now.version, {table: parts}).read(table, keys)
+        whole = now.including({table: parts}).read(table, keys)
         return {"0": self.write(whole.withColumn(GONE, F.lit(False)), partition_by)}
