@@ -2,6 +2,8 @@
 relabelling, BIC choosing the planted size, the exact one-component fit, and
 a log-likelihood that does not fall."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,49 @@ def test_groups_of_models_and_undetermined_sizes(spark):
     assert all(np.min(np.abs(means - SHAPES[i]).max(axis=1)) < 0.25 for i in (0, 2))
 
 
+def test_growth_path_never_gets_less_likely(spark):
+    """Two families and two covariance types grow side by side, in fewer steps than from fresh seeds."""
+    data = planted(spark, 60).withColumn("family", F.col("shape") % 2).cache()
+    specs = [fit.FitSpec({"family": f, "k": k}, c, k) for c in ("f", "d") for k in (5, 1, 2, 3, 9) for f in (0, 1)]
+    options = {"match": {"family": "family"}, "tol": 1e-6}
+    grown = fit.fit_mixtures(data, "profile", ["customer_id"], specs, grow=True, **options)
+    fresh = fit.fit_mixtures(data, "profile", ["customer_id"], specs, **options)
+    paths = {}
+    for r in sorted(grown, key=lambda r: r.spec.k):
+        assert r.mixture.k == r.spec.k and r.mixture.key == r.spec.key
+        paths.setdefault((r.spec.key["family"], r.spec.cov_type), []).append(r.log_likelihood)
+    assert len(paths) == 4 and all(a <= b for path in paths.values() for a, b in zip(path, path[1:], strict=False))
+    assert sum(r.iterations for r in grown) < sum(r.iterations for r in fresh)
+    large = next(r.mixture for r in grown if r.spec.k == 9)
+    assert large.means[:, 0].tolist() == sorted(large.means[:, 0])
+
+
+@pytest.mark.parametrize("kind", ["d", "f"])
+def test_splitting_keeps_the_moments(kind):
+    draw = np.random.default_rng(2)
+    factors = draw.normal(size=(2, 3, 3))
+    covs = np.array([(f @ f.T).ravel() if kind == "f" else np.diag(f @ f.T) for f in factors])
+    mix = mx.Mixture({}, kind, np.array([0.3, 0.7]), draw.normal(size=(2, 3)), covs)
+
+    def moments(m):
+        matrices = [c.reshape(3, 3) if kind == "f" else np.diag(c) for c in m.covs]
+        mean = m.weights @ m.means
+        return mean, sum(w * (c + np.outer(x - mean, x - mean)) for w, x, c in zip(m.weights, m.means, matrices, strict=True))
+
+    grown = fit.split_components(mix, 7)
+    assert grown.k == 7 and all(np.allclose(a, b) for a, b in zip(moments(mix), moments(grown), strict=True))
+
+
+def test_least_distance_matching():
+    draw = np.random.default_rng(3)
+    for n in (1, 2, 3, 6):
+        for _ in range(30):
+            distances = draw.integers(0, 9, (n, n)).astype(float)
+            match = fit.least_distance_matching(distances)
+            assert sorted(match) == list(range(n))
+            assert distances[np.arange(n), match].sum() == min(distances[np.arange(n), list(p)].sum() for p in permutations(range(n)))
+
+
 @pytest.mark.parametrize("kind", ["f", "tied", "tied_diagonal", "spherical"])
 def test_covariances_match_numpy(spark, kind):
     """With one component every constrained fit has a closed form."""
