@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.operators import forecast as fc
+from loadshape.operators import linear_forecast as lf
 from loadshape.operators.segments import SEGMENT_MODEL
 from loadshape.plans.segments import segment_series_datasets
 from loadshape.plans.stage import STAGE_SERIES_SQL, read_stage_series
 from loadshape.session import materialize, new_work_dir
+from loadshape.sources.published import PublishedStore
 
 DEFAULT_HISTORY = 3
 
@@ -204,3 +206,34 @@ def forecast_training_sets(spark: SparkSession, data_dir: str, p: int = 15) -> D
     sets, stats = fc.scaled_training_sets(segment_series_datasets(spark, data_dir), keys, p)
     stats.write.mode("overwrite").parquet(f"{work}/stats")
     return materialize(sets, f"{work}/examples")
+
+
+ERRORS = ["mse1", "mae1", "mape1", "mse2", "mae2", "mape2"]
+
+
+def linear_forecast_report(spark: SparkSession, data_dir: str, penalty: float = lf.DEFAULT_PENALTY, store: str | None = None) -> DataFrame:
+    """Both error sets of a linear forecaster for every shortlisted segment and history
+    length, beside the error of persistence on the same days.
+
+    The fitted weights are published in ``store`` as ``linear_forecasters``, the report as
+    ``linear_forecast_report``."""
+    keys = [*SEGMENT_MODEL, "segment"]
+    published = PublishedStore(spark, store or new_work_dir(spark, "linear_forecasts"))
+    fitted = lf.linear_forecasts(segment_series_datasets(spark, data_dir), keys, penalty=penalty)
+    now = published.replace({"linear_forecasters": fitted})
+    days = now.read("linear_forecasters").select(*keys, "p", F.explode("days").alias("d")).select(*keys, "p", "d.*")
+    by = [*keys, "p"]
+    persistence = fc.forecast_errors(days.withColumn("y_hat", F.col("latest")), by).select(*by, F.col("mse1").alias("persistence_mse1"))
+    later = fc.shifted_forecast_errors(days, by).drop("n_scored")
+    report = fc.forecast_errors(days, by).join(later, by, "left").join(persistence, by)
+    return published.replace({"linear_forecast_report": report.select(*by, "n_scored", *ERRORS, "persistence_mse1")}).read("linear_forecast_report")
+
+
+def rolling_load_forecasts(spark: SparkSession, data_dir: str, p: int = 7, penalty: float = lf.DEFAULT_PENALTY) -> DataFrame:
+    """A linear forecast for every day of every shortlisted segment from what was known two
+    days before, up to two days past the last reading, with its errors where the day is known."""
+    keys = [*SEGMENT_MODEL, "segment"]
+    found = lf.rolling_linear_forecasts(segment_series_datasets(spark, data_dir), keys, p, penalty)
+    found = materialize(found, f"{new_work_dir(spark, 'rolling_forecasts')}/forecasts")
+    squared, absolute, relative = fc.day_errors(F.col("actual"), F.col("forecast"))
+    return found.select("*", squared.alias("mse"), absolute.alias("mae"), (relative * 100).alias("mape"))
