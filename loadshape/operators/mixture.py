@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.functions import gaussian as gm
-from loadshape.session import ship_package
+from loadshape.session import materialize, new_work_dir, ship_package
 
 MODEL_KEY = ["level", "cov1", "k1", "pct", "cov2", "k2"]
 MODEL_COLUMNS = MODEL_KEY + ["component", "weight", "mean", "cov"]
@@ -231,13 +231,17 @@ def score_rows(
     return df.select(*needed).mapInPandas(kernel, schema)
 
 
-def score_in_chunks(models: DataFrame, key_cols: list[str], cov_col: str, score, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Run ``score(mixtures)`` for chunks of the model table that each fit the
-    broadcast limit, and union the results."""
+def score_in_chunks(
+    rows: DataFrame, models: DataFrame, key_cols: list[str], cov_col: str, score, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Run ``score(rows, mixtures)`` for chunks of the model table that each fit the
+    broadcast limit, and union the results. Where there are several chunks, ``rows`` are
+    stored first, so that each chunk reads them and none works them out again."""
     size = model_bytes(models)
     if size <= max_bytes:
-        return score(collect_mixtures(models, key_cols, cov_col, max_bytes, size))
-    parts = [score(collect_mixtures(c, key_cols, cov_col, max_bytes)) for c in model_chunks(models, key_cols, max_bytes)]
+        return score(rows, collect_mixtures(models, key_cols, cov_col, max_bytes, size))
+    rows = materialize(rows, new_work_dir(rows.sparkSession, "scored_rows"))
+    parts = [score(rows, collect_mixtures(c, key_cols, cov_col, max_bytes)) for c in model_chunks(models, key_cols, max_bytes)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -44,10 +44,11 @@ def needed_features(labels: DataFrame, segment_models: DataFrame) -> DataFrame:
 def likeliest_segments(features: DataFrame, segment_models: DataFrame) -> DataFrame:
     """The segment with the highest probability, and that probability, for every customer and model."""
     scored = mx.score_in_chunks(
+        features,
         segment_models,
         LEVEL2_KEY,
         "cov2",
-        lambda ms: mx.score_rows(features, ms, ["customer_id"], "features", LEVEL2_KEY, match={c: c for c in FAMILY}, emit="posterior"),
+        lambda rows, ms: mx.score_rows(rows, ms, ["customer_id"], "features", LEVEL2_KEY, match={c: c for c in FAMILY}, emit="posterior"),
     )
     highest = F.array_max("posterior")
     return scored.select(

@@ -62,10 +62,11 @@ def _level2(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_profiles(profiles: DataFrame, level1_models: DataFrame) -> DataFrame:
     """The most probable day type of every profile under every given model."""
     return mx.score_in_chunks(
+        profiles,
         level1_models,
         LEVEL1_KEY,
         "cov1",
-        lambda ms: mx.score_rows(profiles, ms, ["customer_id", "day"], "profile", LEVEL1_KEY, emit="label"),
+        lambda rows, ms: mx.score_rows(rows, ms, ["customer_id", "day"], "profile", LEVEL1_KEY, emit="label"),
     ).select("cov1", "k1", "customer_id", "day", "cluster")
 
 
@@ -84,7 +85,7 @@ def bic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = profiles_from_export(spark, data_dir)
     models = _level1(spark, data_dir, eligible=False)
     parts = mx.score_in_chunks(
-        models, LEVEL1_KEY, "cov1", lambda ms: mx.score_rows(profiles, ms, [], "profile", LEVEL1_KEY, emit="loglik")
+        profiles, models, LEVEL1_KEY, "cov1", lambda rows, ms: mx.score_rows(rows, ms, [], "profile", LEVEL1_KEY, emit="loglik")
     )
     dims = models.groupBy(*LEVEL1_KEY).agg(F.max(F.size("mean")).alias("d"))
     sums = parts.groupBy(*LEVEL1_KEY).agg(F.sum("n").alias("n"), F.sum("log_likelihood").alias("log_likelihood"))
@@ -115,10 +116,11 @@ def _segment_scores(spark: SparkSession, data_dir: str, emit: str) -> DataFrame:
     models = _level2(spark, data_dir)
     match = {"cov1": "cov1", "k1": "k1", "pct": "pct"}
     return mx.score_in_chunks(
+        features,
         models,
         LEVEL2_KEY,
         "cov2",
-        lambda ms: mx.score_rows(features, ms, ["customer_id"], "features", LEVEL2_KEY, match=match, emit=emit),
+        lambda rows, ms: mx.score_rows(rows, ms, ["customer_id"], "features", LEVEL2_KEY, match=match, emit=emit),
     )
 
 
@@ -129,20 +131,28 @@ def row_entropy(posterior: F.Column, floor: float = ENTROPY_FLOOR) -> F.Column:
     )
 
 
-def score_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posteriors and log-likelihood of every customer's share vector under
-    every usable segment model, with each model's posterior entropy
-    (summed row entropies over customers x k2). Posteriors are written per
-    model key and the entropies as one zero-padded text line per model."""
-    work = new_work_dir(spark, "segment_scores")
+def _stored_segment_scores(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Posteriors of every customer and model, and one row per model with entropy, ``n`` and log-likelihood."""
     sinks.write_partitioned(
         _segment_scores(spark, data_dir, "posterior"), f"{work}/posteriors", LEVEL2_KEY)
     schema = "customer_id string, posterior array<double>, log_likelihood double, cov1 string, k1 int, pct int, cov2 string, k2 int"
     scored = sinks.read_partitioned(spark, f"{work}/posteriors", schema)
     per_model = scored.groupBy(*LEVEL2_KEY).agg(
-        (F.sum(row_entropy(F.col("posterior"))) / (F.count(F.lit(1)) * F.col("k2"))).alias("entropy")
+        (F.sum(row_entropy(F.col("posterior"))) / (F.count(F.lit(1)) * F.col("k2"))).alias("entropy"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("log_likelihood").alias("log_likelihood"),
     )
-    entropy = materialize(per_model, f"{work}/entropy_table")
+    return scored, materialize(per_model, f"{work}/per_model")
+
+
+def score_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posteriors and log-likelihood of every customer's share vector under
+    every usable segment model, with each model's posterior entropy
+    (summed row entropies over customers x k2). Posteriors are written per
+    model key and the entropies as one zero-padded text line per model."""
+    work = new_work_dir(spark, "segment_scores")
+    scored, per_model = _stored_segment_scores(spark, data_dir, work)
+    entropy = per_model.select(*LEVEL2_KEY, "entropy")
     entropy_lines = entropy.select(
         F.format_string("%03d,%04d,%s,%04d,%.6f", "pct", "k1", "cov2", "k2", "entropy").alias("value")
     )
@@ -174,9 +184,8 @@ def segment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """BIC and posterior entropy of every segment model side by side, ranked
     within each family (cov1, k1, pct, cov2); ties go to the smaller k2.
     Ranking is information only."""
-    bic = segment_model_bic(spark, data_dir)
-    entropy = score_segment_models(spark, data_dir).select(*LEVEL2_KEY, "entropy").distinct()
-    both = bic.join(entropy, LEVEL2_KEY)
+    _, per_model = _stored_segment_scores(spark, data_dir, new_work_dir(spark, "model_comparison"))
+    both = _with_bic(per_model.withColumn("d", F.col("k1")), F.col("k2"), F.col("cov2"))
     fam = Window.partitionBy(*FAMILY)
     return both.select(
         *LEVEL2_KEY,

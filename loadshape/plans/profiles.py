@@ -79,16 +79,15 @@ def build_daily_profiles(spark: SparkSession, data_dir: str, store: str | None =
     """The flagship job: raw export in, daily profiles out.
 
     Profiles are published in ``store`` twice: under one ``day_key=yyyyMMdd`` folder
-    per day, and by customer bucket so one customer is read alone. A rerun replaces
-    both at once. The export is read and aggregated once; the profiles (1/48 of the
+    per day, and in buckets by customer, so that one customer is read alone and joins by
+    customer need no shuffle. A rerun replaces both at once. The export is read and aggregated once; the profiles (1/48 of the
     readings or less) are kept on executors, spilling to disk, while both layouts are
     written."""
     published = PublishedStore(spark, store or new_work_dir(spark, "daily_profiles"))
     profiles = profiles_from_export(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         by_day = published.write(profiles.withColumn("day_key", cal.day_key(F.col("day"))), ["day_key"])
-        buckets = profiles.withColumn("customer_bucket", sinks.customer_bucket(F.col("customer_id")))
-        by_customer = published.write(buckets, ["customer_bucket"], ["customer_id"])
+        by_customer = published.write_buckets(profiles, "customer_id")
     finally:
         profiles.unpersist()
     return published.publish({BY_DAY: {"0": by_day}, BY_CUSTOMER: {"0": by_customer}}).read(BY_CUSTOMER).select(*pf.PROFILE_COLUMNS)

@@ -25,16 +25,21 @@ from pyspark.sql.types import StructType
 
 from loadshape.sources import sinks
 
-MANIFEST = "version bigint, writer string, table string, part string, folder string, schema string"
+MANIFEST = "version bigint, writer string, table string, part string, folder string, schema string, bucket_by string, buckets int"
 GONE = "_gone"
 MOST_LAYERS = 8
 
 
 class Part(NamedTuple):
-    """A written folder and its schema, which a folder without rows does not tell."""
+    """A written folder, its schema, which a folder without rows does not tell, and its buckets."""
 
     folder: str
     schema: str
+    bucket_by: str | None = None
+    buckets: int | None = None
+
+    def table(self) -> str:
+        return f"loadshape_{self.folder}"
 
 
 def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,8 +67,17 @@ class Snapshot:
         return dict(self.tables.get(table, {}))
 
     def open(self, part: Part) -> DataFrame:
-        """The rows of one folder, partition columns in their own types."""
+        """The rows of one folder, partition columns in their own types.
+
+        Spark knows buckets from its catalog only, so a folder with buckets is entered there
+        once for each catalog, as an external table."""
         schema = StructType.fromJson(json.loads(part.schema))
+        if part.buckets:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            clusters = f"CLUSTERED BY (`{part.bucket_by}`) SORTED BY (`{part.bucket_by}`) INTO {part.buckets} BUCKETS"
+            location = f"{self.path}/data/{part.folder}".replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {part.table()} ({columns}) USING parquet {clusters} LOCATION '{location}'")
+            return self.spark.table(part.table())
         return self.spark.read.schema(schema).parquet(f"{self.path}/data/{part.folder}").select(*(f"`{name}`" for name in schema.names))
 
     def including(self, tables: Mapping[str, Mapping[str, Part]]) -> Snapshot:
@@ -97,11 +111,11 @@ class PublishedStore:
     def snapshot(self) -> Snapshot:
         """The version published last; an unused path has version 0 and no tables."""
         listed = sinks.read_partitioned(self.spark, f"{self.path}/_published", MANIFEST)
-        last = listed.groupBy("version", "writer").agg(F.collect_list(F.struct("table", "part", "folder", "schema")).alias("parts"))
+        last = listed.groupBy("version", "writer").agg(F.collect_list(F.struct("table", "part", *Part._fields)).alias("parts"))
         row = last.orderBy(F.desc("version"), F.desc("writer")).first()
         tables: dict[str, dict[str, Part]] = {}
-        for table, number, folder, schema in row["parts"] if row else []:
-            tables.setdefault(table, {})[number] = Part(folder, schema)
+        for table, number, *part in row["parts"] if row else []:
+            tables.setdefault(table, {})[number] = Part(*part)
         return Snapshot(self.spark, self.path, row["version"] if row else 0, tables)
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Part:
@@ -113,6 +127,16 @@ class PublishedStore:
             df.write.parquet(f"{self.path}/data/{folder}")
         return Part(folder, df.schema.json())
 
+    def write_buckets(self, df: DataFrame, by: str, buckets: int = sinks.DEFAULT_CUSTOMER_BUCKETS) -> Part:
+        """Write a folder in ``buckets`` files by the hash of ``by``, each sorted by it.
+
+        Joins and aggregations on ``by`` then need no shuffle on this side, and a filter
+        on one value reads one file."""
+        part = Part(uuid.uuid4().hex, df.schema.json(), by, buckets)
+        writer = df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+        writer.option("path", f"{self.path}/data/{part.folder}").saveAsTable(part.table())
+        return part
+
     def publish(self, tables: Mapping[str, Mapping[str, Part]]) -> Snapshot:
         """Make the given parts of ``tables`` current; all other tables stay as they are."""
         before = self.snapshot()

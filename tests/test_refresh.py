@@ -1,7 +1,5 @@
 """Stored segments follow arriving shards, as if all had come at once."""
 
-from pyspark.sql import functions as F
-
 from loadshape.plans import end_to_end, ingest, refresh
 from loadshape.plans.mixtures import label_days
 from loadshape.plans.profiles import build_daily_profiles, published_profiles
@@ -28,6 +26,6 @@ def test_jobs_find_what_earlier_jobs_published(spark, sf0001, tmp_path):
     build_daily_profiles(spark, sf0001, store)
     assert published_profiles(spark, sf0001, store).count() == first.count()
     few = PublishedStore(spark, store)
-    few.replace({"profiles_by_customer": first.where("day_of_month = 1").withColumn("customer_bucket", F.lit(0))})
+    few.replace({"profiles_by_customer": first.where("day_of_month = 1")})
     assert {r.day.day for r in label_days(spark, sf0001, store).select("day").distinct().collect()} == {1}
     assert set(few.snapshot().tables) == {"profiles_by_day", "profiles_by_customer", "day_labels"}
