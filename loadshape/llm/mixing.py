@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshape.llm.rowkeys import TEXT_KEY, keyed, one_row_each
+from loadshape.llm.rowkeys import TEXT_KEY, chosen_rows, keyed
 from loadshape.llm.running_totals import each_copy, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,5 +82,5 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
         .agg(F.count(F.lit(1)).alias("copies"), F.sum(times).cast("int").alias("_times"))
         .where("_times > 0")
     )
-    rows = one_row_each(documents, chosen)
-    return rows.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(documents.columns)
+    rows = chosen_rows(documents, chosen)
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")

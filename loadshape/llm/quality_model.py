@@ -121,7 +121,7 @@ def quality_score(text: str, weights: np.ndarray, bias: float) -> Column:
 
 
 def scored_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``documents`` with ``score`` and ``predicted`` (1 from ``threshold`` on)."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every row."""
     ship_package(documents.sparkSession)
-    scored = documents.withColumn("score", quality_score("text", *fit_quality(documents, labels)))
+    scored = documents.select("doc_id", quality_score("text", *fit_quality(documents, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

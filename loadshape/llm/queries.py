@@ -83,10 +83,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Documents as token pieces, packed into sequences of 1024 tokens."""
+def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Documents as token pieces, packed into sequences of 1024 tokens; ``with_ids`` adds the tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
-    pieces = token_pieces(documents, tokenizer, END_OF_TEXT, SEQUENCE_TOKENS)
+    pieces = token_pieces(documents, tokenizer, END_OF_TEXT, SEQUENCE_TOKENS, with_ids)
     return pack_pieces(materialize(pieces, new_work_dir(documents.sparkSession, "token_pieces")), SEQUENCE_TOKENS)
 
 

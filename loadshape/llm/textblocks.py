@@ -9,6 +9,7 @@ space, tab, line feed, vertical tab, form feed and carriage return."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+LONG_SPAN = 1024
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -80,8 +82,14 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 
 def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit code per byte span that depends on its bytes alone, not on its place."""
+    """A 64-bit code per byte span that depends on its bytes alone, not on its place.
+
+    Sums of powers modulo 2**64 tell short spans apart; from ``LONG_SPAN`` bytes on there are
+    regular patterns that they confuse, so long spans get a cryptographic hash."""
     powers, inverses = _powers(max(2 * BLOCK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    codes = mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        codes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return codes

@@ -116,28 +116,26 @@ class Automaton:
         return state.edits
 
 
-def hit_weight(words: list[str], place: int, edits: int, hits: set[int]) -> float:
-    """What one hit adds. A misspelt term counts less. A quoted one counts least,
-    unless another hit outside the quotation stands in the window around it."""
-    weight = 3.0 if edits == 0 else 1.5
+def is_quoted(words: list[str], place: int) -> bool:
+    """Whether a quotation opens in the window before a word, or at it, and closes in the window after."""
     before, after = words[max(0, place - WINDOW) : place + 1], words[place : place + WINDOW + 1]
-    opens = next((i for i, w in enumerate(reversed(before)) if w[0] in OPENING), None)
-    closes = next((i for i, w in enumerate(after) if w.rstrip(".,;:!?")[-1:] in tuple(CLOSING)), None)
-    if opens is None or closes is None:
-        return weight
-    near = range(max(0, place - WINDOW), place + WINDOW + 1)
-    if any(i in hits and not place - opens <= i <= place + closes for i in near):
-        return weight
-    return weight * 0.2
+    return any(w[0] in OPENING for w in before) and any(w.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for w in after)
 
 
 def text_score(automaton: Automaton, text: str) -> float:
+    """Every hit adds to the score, a misspelt one less. A quoted hit counts like others if
+    an unquoted one stands in the window around it. All remaining quoted hits count as one, at
+    a fifth of its weight, so quotations alone never reach 0.5."""
     words = text.lower().split()
     found = {word: edits for word in set(words) if (edits := automaton.edits(word)) >= 0}
     if not found:
         return 0.0
-    hits = {i for i, word in enumerate(words) if word in found}
-    return 1 - math.exp(-sum(hit_weight(words, i, found[words[i]], hits) for i in hits))
+    weights = {i: 3.0 if found[word] == 0 else 1.5 for i, word in enumerate(words) if word in found}
+    quoted = {i for i in weights if is_quoted(words, i)}
+    abuse = weights.keys() - quoted
+    reported = {i for i in quoted if abuse.isdisjoint(range(i - WINDOW, i + WINDOW + 1))}
+    total = sum(weight for i, weight in weights.items() if i not in reported)
+    return 1 - math.exp(-total - 0.2 * max((weights[i] for i in reported), default=0.0))
 
 
 def _words(text: str) -> frozenset[str]:
@@ -242,7 +240,13 @@ def toxicity_score(text: str, terms: list[Term]) -> Column:
 
 
 def scored_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with ``score`` and ``predicted`` (1 from 0.5 on), the lexicon learnt from ``labels``."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from 0.5 on) of every row, the lexicon learnt from ``labels``."""
     ship_package(documents.sparkSession)
-    scored = documents.withColumn("score", toxicity_score("text", fit_lexicon(documents, labels)))
+    scored = documents.select("doc_id", toxicity_score("text", fit_lexicon(documents, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score below 0.5, all columns as they were."""
+    ship_package(documents.sparkSession)
+    return documents.where(toxicity_score("text", fit_lexicon(documents, labels)) < 0.5)

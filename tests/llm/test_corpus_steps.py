@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import corpus_pipeline
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadshape.llm import queries
@@ -180,6 +181,49 @@ def test_terms_match_within_their_edits():
     assert text_score(automaton, "what rubbish you write") > 0.5 > text_score(automaton, 'she called it "rubbish" and left')
 
 
+def test_quoted_terms_alone_are_no_abuse():
+    """Made-up sentences; an unquoted term near a quoted one makes both count."""
+    score = lambda text: text_score(Automaton([Term("rubbish", False, 1)]), text)
+    quote, filler = 'she called it "rubbish" and', "many other words stand here between both of the quotations"
+    assert max(score(quote), score(f"{quote} {quote}"), score(f" {filler} ".join([quote] * 9))) < 0.5
+    assert score(f"{quote} {filler} what rubbish") > 0.9 and score(f"{quote} what rubbish") > score("what rubbish") > 0.5
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        diagonal, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (x != y))
+    return row[-1]
+
+
+def test_automata_agree_with_plain_edit_distances():
+    draw = random.Random(7)
+    word = lambda least: "".join(draw.choices("abcd", k=draw.randint(least, 7)))
+    for _ in range(60):
+        terms = [Term(word(3), draw.random() < 0.4, draw.randint(0, 2)) for _ in range(4)]
+        automaton = Automaton(terms)
+        for text in [word(1) for _ in range(40)]:
+            found = [
+                edits
+                for t in terms
+                for edits in [min(edit_distance(t.text, text[:n]) for n in (range(len(text) + 1) if t.stem else [len(text)]))]
+                if edits <= t.edits
+            ]
+            assert automaton.edits(text) == min(found, default=-1), (terms, text)
+
+
+def test_long_regular_lines_differ(spark):
+    """Two different lines of 2,048 letters whose sums of powers agree, one the other with its letters swapped."""
+    line = "a"
+    while len(line) < 2048:
+        line += line.translate(str.maketrans("ab", "ba"))
+    other = line.translate(str.maketrans("ab", "ba"))
+    found = line_verdicts(documents(spark, [(1, f"{line}\n{other}", None), (2, f"{line}\n{line}", None)])).collect()
+    assert {r.doc_id: r.n_dup_lines for r in found} == {1: 0, 2: 1}
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").dropDuplicates(["doc_id"])
     for query, label in ((queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")):
@@ -196,6 +240,25 @@ def test_classifiers_without_labels_or_texts(spark):
         assert score(rows.limit(0), none).count() == 0
 
 
+def test_stages_keep_columns_of_any_name(spark, sf0001):
+    """The packed tokens of each document are those of its kept text."""
+    names = ["_id", "_key", "_copies", "_row", "_text_key", "_times", "score", "predicted"]
+    rows = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    docs = rows.select("*", *(F.lit(i + 7.5).alias(name) for i, name in enumerate(names)))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns == [*rows.columns, *names]
+    kept = docs.collect()
+    assert kept and all([r[name] for name in names] == [i + 7.5 for i in range(len(names))] for r in kept)
+    tokenizer, packed = Tokenizer.from_str(queries.tokenizer_file("byte_bpe_50k.json").decode()), defaultdict(list)
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame(kept, docs.schema), sf0001).collect()
+    for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
+        packed[r.doc_id] += r.ids
+    copies = Counter(r.doc_id for r in kept)
+    once = {r.doc_id: r.text or "" for r in kept if copies[r.doc_id] == 1}
+    assert once and all(packed[i] == [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_TEXT] for i, text in once.items())
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     assert corpus_pipeline.run(spark, odd).count() > 0
