@@ -12,14 +12,14 @@ from loadshape.llm.exact_dedup import without_copies
 from loadshape.llm.mixing import mixed_documents
 from loadshape.llm.near_dedup import without_near_copies
 from loadshape.llm.queries import packed_pieces
-from loadshape.llm.toxicity import scored_toxicity
+from loadshape.llm.toxicity import without_toxic
 from loadshape.session import materialize, new_work_dir
 from loadshape.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon, learnt from the folder's labels, does not reject."""
-    return scored_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select(docs.columns)
+    return without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their place in sequences of 1024 tokens."""
-    return packed_pieces(docs)
+    """Token pieces, their ids, and their place in sequences of 1024 tokens."""
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
