@@ -251,7 +251,7 @@ def test_stages_keep_columns_of_any_name(spark, sf0001):
     kept = docs.collect()
     assert kept and all([r[name] for name in names] == [i + 7.5 for i in range(len(names))] for r in kept)
     tokenizer, packed = Tokenizer.from_str(queries.tokenizer_file("byte_bpe_50k.json").decode()), defaultdict(list)
-    pieces = corpus_pipeline.pack(spark, spark.createDataFrame(kept, docs.schema), sf0001).collect()
+    pieces = queries.packed_pieces(spark.createDataFrame(kept, docs.schema), with_ids=True).collect()
     for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
         packed[r.doc_id] += r.ids
     copies = Counter(r.doc_id for r in kept)
