@@ -2,9 +2,10 @@
 
 A text is the set of its word shingles. Each permutation of the shingles gives
 two signature values, the least and the greatest, so a signature needs half the
-permutations, and bands of four values find texts that may be alike. Whatever
-shares a band is one candidate group. Inside a group the similarity is then
-computed on the full sets, so every link that counts is exact."""
+permutations, and bands of four values find texts that may be alike. Texts that
+share a band are candidates, and their similarity is then computed on the full
+sets, so every link that counts is exact. This rule is the same in groups of any
+size; size only decides how many tasks share the work."""
 
 from __future__ import annotations
 
@@ -66,12 +67,13 @@ def band_codes(shingles: np.ndarray) -> np.ndarray:
     return codes.view(np.int64)
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def linked_sets(sets: list[np.ndarray], bands: np.ndarray, percent: int) -> np.ndarray:
     """For every set the least index it is linked to, directly or through others.
 
-    Two sets are linked if ``100 * intersection >= percent * union``. The search
-    goes from set to set; an inverted index of the sets not reached yet counts
-    the shared shingles with all of them at once."""
+    Two sets are linked if they share one of their ``bands`` (a row for each set)
+    and ``100 * intersection >= percent * union``. The search goes from set to
+    set; an inverted index of the sets not reached yet counts the shared shingles
+    with all of them at once."""
     sizes = np.array([len(x) for x in sets])
     group = np.full(len(sets), -1)
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -98,6 +100,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             shared = np.bincount(holders[np.repeat(where[own], counts) + steps], minlength=len(sets))
             found = np.flatnonzero((100 * shared >= percent * (sizes + sizes[at] - shared)) & (group < 0))
+            found = found[(bands[found] == bands[at]).any(axis=1)]
             group[found] = first
             waiting += found.tolist()
             left -= len(found)
@@ -136,7 +139,8 @@ def _links(percent: int):
         nodes = block["node"].to_numpy()
         order = np.argsort(nodes)
         texts = block["shingles"].combine_chunks()
-        group = linked_sets([np.frombuffer(texts[int(i)].as_buffer(), dtype=np.uint64) for i in order], percent)
+        sets = [np.frombuffer(texts[int(i)].as_buffer(), dtype=np.uint64) for i in order]
+        group = linked_sets(sets, np.stack([band_codes(x) for x in sets]), percent)
         return pa.table({"a": nodes[order], "b": nodes[order][group]})
 
     return link

@@ -1,16 +1,16 @@
 """Token counts under a unigram tokenizer.
 
-The best segmentation of a word maximises the sum of its pieces' scores. Words
-are put in order, so that each shares a prefix with the one before: the path
-through a trie of all words. The forward scores along the path stay, and only
-the part of the word that leaves it is computed. The token count at the end of
-each word is stored and serves all its occurrences."""
+The best segmentation of a word maximises the sum of its pieces' scores. Every
+task keeps a trie of the distinct words it has met. A node holds the forward
+score of its prefix, so words that begin alike share it, however far apart they
+stand, and only the letters that leave the trie are computed. The token count at
+the node where a word ends serves all its occurrences."""
 
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from loadshape.session import ship_package
 
 WORD_START = "▁"
 SLOT_BITS = 21
+CHARACTER_BITS = 21
+MOST_NODES = 500_000
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -37,11 +39,12 @@ def piece_scores(model: bytes) -> dict[str, float]:
     return {processor.id_to_piece(i): -math.log(rank) - whole for rank, i in enumerate(ranked, 1)}
 
 
-class Segmenter:
-    """Counts the tokens of words in sorted order.
+class WordTrie:
+    """Distinct words with the best segmentation of each of their prefixes.
 
     A character that no piece covers costs one token for each of its bytes, at
-    a score below that of any piece."""
+    a score below that of any piece. The trie starts afresh once it has
+    ``MOST_NODES``, which costs time but changes no count."""
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
@@ -50,35 +53,44 @@ class Segmenter:
         for piece in scores:
             lengths.setdefault(piece[-3:], set()).add(len(piece))
         self.lengths = {end: sorted(x) for end, x in lengths.items()}
-
-    def counts(self, words: list[str]) -> list[int]:
-        """The token count of each word. The words must be sorted."""
-        found, before, best, tokens = [], "", [0.0], [0]
-        for word in words:
-            word = WORD_START + word
-            shared = len(commonprefix((before, word)))
-            del best[shared + 1 :], tokens[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last = word[end - 1]
-                size = len(last.encode())
-                score, count = best[end - 1] + self.unknown * size, tokens[end - 1] + size
-                for known in range(1, min(end, 3) + 1):
-                    for length in self.lengths.get(word[end - known : end], ()):
-                        if length > end:
-                            break
-                        piece = self.scores.get(word[end - length : end])
-                        if piece is not None and best[end - length] + piece > score:
-                            score, count = best[end - length] + piece, tokens[end - length] + 1
-                best.append(score)
-                tokens.append(count)
-            found.append(tokens[-1])
-            before = word
-        return found
+        self._clear()
+
+    def _clear(self) -> None:
+        self.children: dict[int, int] = {}
+        self.best, self.tokens = array("d", [0.0]), array("q", [0])
+
+    def count(self, word: str) -> int:
+        """The token count of ``word``, which joins the trie."""
+        if len(self.best) > MOST_NODES:
+            self._clear()
+        word, path = WORD_START + word, [0]
+        for end, character in enumerate(word, 1):
+            step = path[-1] << CHARACTER_BITS | ord(character)
+            node = self.children.get(step)
+            if node is None:
+                node = self.children[step] = len(self.best)
+                self._add(word, end, path)
+            path.append(node)
+        return self.tokens[path[-1]]
+
+    def _add(self, word: str, end: int, path: list[int]) -> None:
+        """Score the prefix of ``end`` characters; ``path`` has the nodes of all shorter ones."""
+        size = len(word[end - 1].encode())
+        score, count = self.best[path[-1]] + self.unknown * size, self.tokens[path[-1]] + size
+        for known in range(1, min(end, 3) + 1):
+            for length in self.lengths.get(word[end - known : end], ()):
+                if length > end:
+                    break
+                piece, before = self.scores.get(word[end - length : end]), path[end - length]
+                if piece is not None and self.best[before] + piece > score:
+                    score, count = self.best[before] + piece, self.tokens[before] + 1
+        self.best.append(score)
+        self.tokens.append(count)
 
 
 def _counted(scores: dict[str, float]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(scores)
+        trie = WordTrie(scores)
         known, stored = np.zeros(1 << SLOT_BITS, dtype=np.uint64), np.zeros(1 << SLOT_BITS, dtype=np.int32)
         for batch in batches:
             words, tokens = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
@@ -91,10 +103,8 @@ def _counted(scores: dict[str, float]):
                 if len(new):
                     distinct, first, which = np.unique(codes[new], return_index=True, return_inverse=True)
                     raw = data.tobytes()
-                    texts = [raw[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist(), strict=True)]
-                    order = sorted(range(len(texts)), key=texts.__getitem__)
-                    counts = np.empty(len(texts), dtype=np.int64)
-                    counts[order] = segmenter.counts([texts[i] for i in order])
+                    spans = zip(starts[new[first]].tolist(), ends[new[first]].tolist(), strict=True)
+                    counts = np.array([trie.count(raw[a:b].decode()) for a, b in spans], dtype=np.int64)
                     each[new] = counts[which]
                     slots = distinct >> np.uint64(64 - SLOT_BITS)
                     known[slots], stored[slots] = distinct, counts

@@ -13,13 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadshape.llm import queries
+from loadshape.llm import queries, token_counts as counting
 from loadshape.llm.line_rules import line_verdicts, text_counts, without_common_lines
 from loadshape.llm.mixing import mix_sources, mixed_documents
 from loadshape.llm.packing import pack_pieces, token_pieces
 from loadshape.llm.quality_model import scored_quality
 from loadshape.llm.sharding import shuffle_into_shards
-from loadshape.llm.token_counts import Segmenter, piece_scores, token_counts
+from loadshape.llm.token_counts import WordTrie, piece_scores, token_counts
 from loadshape.llm.tokens import Encoder
 from loadshape.llm.toxicity import Automaton, Term, scored_toxicity, text_score
 
@@ -108,7 +108,7 @@ def test_packing_round_trip(spark):
 def test_token_counts_are_those_of_the_best_segmentation(spark):
     model = queries.tokenizer_file("piece_bpe_32k.model")
     scores = piece_scores(model)
-    unknown = Segmenter(scores).unknown
+    unknown = WordTrie(scores).unknown
 
     def count(word):
         best = [(0.0, 0)]
@@ -126,6 +126,16 @@ def test_token_counts_are_those_of_the_best_segmentation(spark):
     assert {r.doc_id: (r.n_words, r.n_tokens) for r in found} == wanted
 
 
+def test_words_share_the_scores_of_common_prefixes(monkeypatch):
+    """The trie grows only by letters that leave it, and a small one that starts afresh counts alike."""
+    trie = WordTrie(piece_scores(queries.tokenizer_file("piece_bpe_32k.model")))
+    words, nodes = ["therapy", "other", "therapies", "the", "therapy"], []
+    counts = [(trie.count(word), nodes.append(len(trie.best)))[0] for word in words]
+    assert [b - a for a, b in zip(nodes, nodes[1:], strict=False)] == [5, 3, 0, 0]
+    monkeypatch.setattr(counting, "MOST_NODES", 4)
+    assert [trie.count(word) for word in words] == counts and len(trie.best) <= 9
+
+
 def test_line_counts():
     texts = [*odd_texts(2000), "a b\na b\n a b\n\n\na b", "x y z\n" * 9, "one two three four five six seven eight " * 2]
 
