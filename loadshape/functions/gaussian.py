@@ -39,6 +39,15 @@ class PreparedMixture:
             self.inv_chol = np.linalg.inv(chol)
             self.log_det = 2.0 * np.log(np.diagonal(chol, axis1=1, axis2=2)).sum(axis=1)
 
+    @classmethod
+    def from_factors(cls, weights: np.ndarray, means: np.ndarray, inv_chol: np.ndarray, log_det: np.ndarray) -> PreparedMixture:
+        """A full-covariance mixture whose inverse Cholesky factors are known already."""
+        mixture = cls.__new__(cls)
+        mixture.cov_type, mixture.weights, mixture.means = "f", weights, means
+        mixture.k, mixture.d = means.shape
+        mixture.inv_chol, mixture.log_det, mixture.log_weights = inv_chol, log_det, np.log(weights)
+        return mixture
+
     def log_density(self, x: np.ndarray) -> np.ndarray:
         """``n x k`` log normal densities of the rows of ``x``."""
         out = np.empty((x.shape[0], self.k))
