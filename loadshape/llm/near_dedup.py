@@ -164,7 +164,8 @@ def _blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     sets = nodes.select(F.col("node").alias("_node"), "n_shingles", "bands")
     sized = groups.join(sets, F.col("node") == F.col("_node"))
     large = sized.groupBy(F.col("component").alias("_group")).agg(F.sum("n_shingles").alias("_all"))
-    large = large.where(F.col("_all") > BLOCK_SHINGLES)
+    # Each of these rows stands for over BLOCK_SHINGLES shingles, so 100 TB of text has at most about four million.
+    large = F.broadcast(large.where(F.col("_all") > BLOCK_SHINGLES).select("_group"))
     in_large = F.col("component") == F.col("_group")
     whole = sized.join(large, in_large, "left_anti").select("_node", F.xxhash64("component").alias("block"))
     bands = sized.join(large, in_large, "left_semi").select("_node", "n_shingles", F.explode("bands").alias("band"))
