@@ -114,23 +114,29 @@ def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [hashlib.sha256((x.as_py() or b"").lower()).hexdigest() for x in batch.column(1).cast(pa.binary())]
-        yield pa.record_batch([batch.column(0), pa.array(digests, pa.string()), batch.column(2)], ["doc_id", "text_sha256", TEXT_KEY])
+        texts = [(x.as_py() or b"").lower() for x in batch.column(1).cast(pa.binary())]
+        digests = pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
+        sizes = pa.array([len(text) for text in texts], pa.int64())
+        yield pa.record_batch([batch.column(0), digests, batch.column(2), sizes], ["doc_id", "text_sha256", TEXT_KEY, "n_bytes"])
 
 
-def build_index(documents: DataFrame) -> DataFrame:
+def build_index(documents: DataFrame, volume: int | None = None) -> DataFrame:
     """One row per distinct text: ``owner``, ``bucket``, ``depth``, ``text_sha256``, ``keep_id``, ``group_size``.
 
     Owners follow each other in the order of their hash ranges. A bucket holds
-    the owner's hashes that end in the ``depth`` bits of its number. The number of owners follows from the bytes of all texts, so one owner's
-    share fits a task at any size."""
+    the owner's hashes that end in the ``depth`` bits of its number. The number of owners follows from the bytes of all texts
+    (``volume``, counted here if not given), so one owner's share fits a task at any size. Hashes spread evenly, so the
+    ranges are equal parts of the hash space and no text is read to find their bounds."""
     spark = documents.sparkSession
     ship_package(spark)
-    volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if volume is None:
+        volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    owners = max(1, -(-volume // OWNER_BYTES))
     folded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _folded_texts, "code long, text binary, digest string, doc_id long, rows long"
     )
-    entries = folded.repartitionByRange(max(1, -(-volume // OWNER_BYTES)), "code").mapInArrow(
+    owner = F.least(F.floor((F.col("code") / 2.0**64 + 0.5) * owners), F.lit(owners - 1)).cast("int")
+    entries = folded.repartitionById(owners, owner).mapInArrow(
         _index_entries, "owner int, bucket long, depth int, text_sha256 string, keep_id long, group_size long"
     )
     return materialize(entries, new_work_dir(spark, "exact_index"))
@@ -142,14 +148,18 @@ def equal_texts(documents: DataFrame) -> DataFrame:
     Of equal texts the row with the largest ``doc_id`` stays; of several such
     rows, one. Null text is empty text. A null ``doc_id`` stays only if its
     group has no other. The text key and the number of ``copies`` of the same
-    row (id and text) come along for joining."""
-    index = build_index(documents).select(F.col("text_sha256").alias("_sha"), "keep_id", "group_size")
-    rows = (
-        keyed(documents.select(F.col("doc_id").cast("long"), "text"))
-        .mapInArrow(_digests, f"doc_id long, text_sha256 string, {TEXT_KEY} long")
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.min(TEXT_KEY).alias(TEXT_KEY), F.count(F.lit(1)).alias("copies"))
+    row (id and text) come along for joining.
+
+    Texts are read twice, once for their digests and once for the index."""
+    spark = documents.sparkSession
+    ship_package(spark)
+    digests = keyed(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+        _digests, f"doc_id long, text_sha256 string, {TEXT_KEY} long, n_bytes long"
     )
+    digests = materialize(digests, new_work_dir(spark, "text_digests"))
+    volume = digests.agg(F.sum("n_bytes")).first()[0] or 0
+    index = build_index(documents, volume).select(F.col("text_sha256").alias("_sha"), "keep_id", "group_size")
+    rows = digests.groupBy("doc_id", "text_sha256").agg(F.min(TEXT_KEY).alias(TEXT_KEY), F.count(F.lit(1)).alias("copies"))
     return (
         rows.join(index, F.col("text_sha256") == F.col("_sha"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))

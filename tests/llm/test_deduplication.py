@@ -54,6 +54,19 @@ def test_equal_texts(spark, odd_rows):
     assert sorted(plain(r.text) for r in kept.collect()) == sorted(groups)
 
 
+def test_equal_texts_reads_every_text_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.range(500).selectExpr("id as doc_id", "concat('Text ', id % 300) as text").mapInArrow(counted, "doc_id long, text string")
+    assert equal_texts(texts).where("kept").count() == 300
+    assert read.value == 1000
+
+
 def test_index_splits_and_chains():
     index = ExtendibleIndex(capacity=2)
     for i in range(40):
