@@ -61,7 +61,7 @@ def written_merge(
         months = [r["month"] for r in differences.select("month").distinct().collect()]
         old = now.read(PROFILES, PROFILE_KEY, F.col("month").isin(months)).select(*(F.col(c).alias(f"_{c}") for c in [*PROFILE_KEY, *SUMS]))
         same = F.col("month").eqNullSafe(F.col("_month")) & F.col("customer_id").eqNullSafe(F.col("_customer_id")) & (F.col("day") == F.col("_day"))
-        changed = differences.join(old, same, "left").select(*PROFILE_KEY, *((F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in SUMS))
+        changed = differences.join(old.hint("merge"), same, "left").select(*PROFILE_KEY, *((F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in SUMS))
     parts = store.change(now, PROFILES, changed.withColumn(GONE, F.col("n_readings") == 0), PROFILE_KEY, ["month"])
     shard_parts = now.parts(SHARD_SUMS) | dict.fromkeys(shards, written)
     return {PROFILES: parts, SHARD_SUMS: shard_parts}, differences.select("month", *CUSTOMER_DAY)

@@ -30,7 +30,7 @@ COLUMNS = {LABELS: "cluster", FEATURES: "features", SEGMENTS: "segment"}
 
 def _touching(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """The rows of the customers, or customer-days, in ``touched``."""
-    named = touched.select(*(F.col(c).alias(f"_{c}") for c in touched.columns))
+    named = touched.select(*(F.col(c).alias(f"_{c}") for c in touched.columns)).hint("merge")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in touched.columns]
     return rows.join(named, same, "left_semi")
 
@@ -64,7 +64,7 @@ def moved_customers(before: Snapshot, after: Snapshot) -> DataFrame:
     keys = KEYS[SEGMENTS]
     new = after.read(SEGMENTS, keys)
     old = before.read(SEGMENTS, keys) if before.parts(SEGMENTS) else new.limit(0)
-    old = old.select(*(F.col(c).alias(f"_{c}") for c in keys), F.col("segment").alias("old_segment"))
+    old = old.select(*(F.col(c).alias(f"_{c}") for c in keys), F.col("segment").alias("old_segment")).hint("merge")
     return (
         new.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left")
         .where(~F.col("segment").eqNullSafe(F.col("old_segment")))

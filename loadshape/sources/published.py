@@ -43,8 +43,11 @@ class Part(NamedTuple):
 
 
 def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys``, null being equal to null; the columns are those of ``left``."""
-    named = right.select(*(F.col(k).alias(f"_{k}_of_right") for k in keys))
+    """Join on ``keys``, null being equal to null; the columns are those of ``left``.
+
+    Both sides are shuffled. Stored rows take far less room in files than in memory, so by the size
+    of its files Spark would send a large table whole through the driver."""
+    named = right.select(*(F.col(k).alias(f"_{k}_of_right") for k in keys)).hint("merge")
     return left.join(named, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}_of_right")) for k in keys)), how)
 
 
@@ -53,7 +56,7 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     columns = new.columns
     removed = _matching(old, new, keys, "left_anti")
     kept = [F.col(c) if c in keys else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in columns]
-    return new.subtract(old.select(columns)).withColumn(GONE, F.lit(False)).unionByName(removed.select(*kept, F.lit(True).alias(GONE)))
+    return _matching(new, old, columns, "left_anti").distinct().withColumn(GONE, F.lit(False)).unionByName(removed.select(*kept, F.lit(True).alias(GONE)))
 
 
 class Snapshot:
@@ -91,8 +94,7 @@ class Snapshot:
     def read(self, table: str, keys: Sequence[str] = (), where: str | F.Column = "true") -> DataFrame:
         """The rows of ``table`` that meet ``where``. ``keys`` name the key of a table with layers.
 
-        Only the keys of later layers are compared with the first, which is not shuffled
-        as long as the changes are small. ``where`` may use key columns only."""
+        Only the keys of later layers are compared with the first. ``where`` may use key columns only."""
         first, *later = [layer.where(where) for layer in self.layers(table)]
         if later:
             stacked = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(later)))
