@@ -69,3 +69,21 @@ def test_stream_takes_all_files_at_once_and_raises_failures(spark, tmp_path, mon
     monkeypatch.setattr(ps, "merge_batch", broken)
     with pytest.raises(StreamingQueryException):
         ps.run_stream(spark, source, str(tmp_path / "broken"), ps.StreamOutputs())
+
+
+def test_ingest_reads_the_export_a_fixed_number_of_times(spark, tmp_path):
+    """Once to find the shards and once for their lines, not once for every shard."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    line = "'c' as customer_id, '2013-01-01 00:30:00' as reading_datetime, '1' as calendar_key, '1' as event_key, '0.5' as general_supply_kwh"
+    rest = "'0' as controlled_load_kwh, '0' as gross_generation_kwh, '0' as net_generation_kwh, '0' as other_kwh"
+    lines = spark.range(60).selectExpr(*line.split(", "), *rest.split(", "), "lpad(id % 6, 3, '0') as shard", "id as line_no")
+    raw = lines.mapInArrow(counted, lines.schema)
+    assert inc.resumable_ingest(raw, str(tmp_path / "store")) == 6
+    assert spark.read.parquet(str(tmp_path / "store" / "readings")).count() == 60
+    assert read.value == 120
