@@ -170,9 +170,10 @@ def test_model_chunks_cover_all(spark, odd):
 
 @pytest.mark.parametrize(("cov_type", "k"), [("d", 9), ("f", 9), ("f", 1)])
 def test_expectation_equals_sums_around_each_component(cov_type, k):
-    """Also for components too narrow to be measured around a common point."""
+    """Also for components too narrow for sums of plain squares, and exactly for a value that is always zero."""
     draw = np.random.default_rng(3)
     x = draw.gamma(1.0, 2.0, (3000, 7))
+    x[:, 2] = 0
     spread = np.where(np.arange(k) % 3 == 1, 1e-9, 0.5)[:, None]
     covs = spread * (np.eye(7) + 0.1 * (cov_type == "f")).ravel() if cov_type == "f" else np.tile(spread, (1, 7))
     mix = gm.PreparedMixture(cov_type, np.full(k, 1 / k), x[:k], covs)
@@ -181,3 +182,4 @@ def test_expectation_equals_sums_around_each_component(cov_type, k):
     s2 = s2[:, np.triu_indices(7)[0], np.triu_indices(7)[1]] if cov_type == "f" else s2
     for found, wanted in zip(gm.expectation(x, mix), (r, s1, s2, log_likelihood.sum()), strict=True):
         np.testing.assert_allclose(found, wanted, rtol=1e-8, atol=1e-8)
+    assert not gm.expectation(x, mix)[1][:, 2].any()
