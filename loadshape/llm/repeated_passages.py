@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.llm.rowkeys import TEXT_KEY, keyed, one_row_each
+from loadshape.llm.rowkeys import TEXT_KEY, chosen_rows, keyed
 from loadshape.llm.textblocks import mixed, span_codes, text_blocks, utf8_column
 from loadshape.session import materialize, new_work_dir, ship_package
 
@@ -93,9 +93,9 @@ def _located(length: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed segments of each text."""
+    """The bytes of the listed segments of each document row."""
     for batch in batches:
-        data, offsets = utf8_column(batch.column(0))
+        data, offsets = utf8_column(batch.column(0).field("text"))
         lists = batch.column(1)
         rows = lists.flatten()
         text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -206,7 +206,8 @@ def repeated_ranges(documents: DataFrame, length: int = 200) -> DataFrame:
     rows = texts.groupBy("doc_id", TEXT_KEY).agg(F.count(F.lit(1)).alias("copies"))
     rows = rows.groupBy(TEXT_KEY).agg(F.min(F.struct("doc_id", "copies")).alias("_row"))
     chosen = rows.join(wanted, F.col(TEXT_KEY) == F.col("_text")).select("_row.*", TEXT_KEY, "_segments")
-    cut = one_row_each(documents.select("doc_id", "text"), chosen).select("text", "_segments")
+    # Rows stay whole up to the cut, so that unique and repeated ones are read from one shuffle of the texts.
+    cut = chosen_rows(documents.select("doc_id", "text"), chosen).select("_row", "_segments")
     ranges = (
         cut.mapInArrow(_cut, "anchor long, segment long, at int, times long, bytes binary")
         .repartition("anchor")

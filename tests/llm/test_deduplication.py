@@ -148,6 +148,22 @@ def test_repeated_passages(spark, odd_rows):
     assert any(0 < x[1] < x[0] for x in wanted.values())
 
 
+def test_repeated_passages_cut_from_one_reading(spark):
+    """Unique rows and those that come twice are cut from the same reading of the texts."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    shared = "".join(random.Random(5).choices("abcdefgh ", k=300))  # made up for the test
+    rows = [(i, f"{i} {shared} {i}") for i in [*range(60), *range(40)]]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert all(r.n_removed >= 300 for r in without_repeated_passages(texts).collect())
+    assert read.value == 5 * len(rows)
+
+
 @pytest.mark.parametrize("operator", [equal_texts, without_copies, near_copies, without_near_copies, without_repeated_passages])
 def test_empty_table(spark, operator):
     assert operator(table(spark, [])).count() == 0
