@@ -33,6 +33,18 @@ def test_line_numbers_across_splits(spark, tmp_path):
     assert {(r.event_key, r.controlled_load_kwh, r.gross_generation_kwh) for r in rows} == {('note, "quoted"', None, "")}
 
 
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    write_export(tmp_path / "export", [reading(i) for i in range(90)], 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = ix.number_text_lines(spark, str(tmp_path / "export"), str(tmp_path / "stage"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_line_breaks_in_quoted_fields(spark, tmp_path):
     """Made-up notes of one to 60 lines, also across splits of a file, and a quote that is never closed."""
     notes = ["plain", 'two\nlines, "quoted"', "\n\n", "a\r\nb", "\n".join(f"row {n}" for n in range(60)), ""]
