@@ -152,3 +152,24 @@ def test_covariances_match_numpy(spark, kind):
     cov = np.cov(x.T, bias=True)
     wanted = {"f": cov.ravel(), "tied": cov.ravel(), "tied_diagonal": np.diag(cov), "spherical": np.full(HOURS, np.diag(cov).mean())}
     assert np.allclose(res.mixture.covs[0], wanted[kind])
+
+
+def test_overlapping_groups_take_few_passes(spark):
+    """One plain step a pass takes ten passes here. The result is as steady under plain steps as ever."""
+    shift = F.when(F.col("id") % 2 == 0, 0.0).otherwise(1.8)
+    data = spark.range(0, 240, 1, 1).select("id", F.array(F.randn(5) + shift, F.randn(6) * 2).alias("x")).cache()
+    (res,) = fit.fit_mixtures(data, "x", ["id"], [fit.FitSpec({}, "d", 2)], tol=1e-6)
+    assert res.converged and res.iterations <= 6
+    (step,) = mx.em_step(data, "x", [res.mixture])
+    assert step.log_likelihood == pytest.approx(res.log_likelihood, rel=1e-9)
+    (after,) = mx.em_step(data, "x", [step.mixture])
+    assert abs(after.log_likelihood - res.log_likelihood) <= 2e-6 * abs(res.log_likelihood)
+
+
+def test_small_groups_lie_in_one_task(spark):
+    """Twenty groups of 100 rows, one of them without a key: none is spread, and no row is lost."""
+    data = spark.range(2000).select(F.when(F.col("id") % 20 > 0, F.col("id") % 20).alias("g"), F.xxhash64("id").alias("_h"))
+    rows_of = {(g or None,): 100 for g in range(20)}
+    dealt = fit.dealt_by_group(data, ["g"], rows_of).withColumn("task", F.spark_partition_id())
+    tasks = dealt.where("g is not null").groupBy("g").agg(F.countDistinct("task").alias("n")).collect()
+    assert dealt.count() == 2000 and {r.n for r in tasks} == {1}
