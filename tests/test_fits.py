@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadshape.functions import gaussian as gm
 from loadshape.operators import mixture as mx
 from loadshape.operators import mixture_fit as fit
 
@@ -173,3 +174,30 @@ def test_small_groups_lie_in_one_task(spark):
     dealt = fit.dealt_by_group(data, ["g"], rows_of).withColumn("task", F.spark_partition_id())
     tasks = dealt.where("g is not null").groupBy("g").agg(F.countDistinct("task").alias("n")).collect()
     assert dealt.count() == 2000 and {r.n for r in tasks} == {1}
+
+
+def test_statistics_are_one_row_per_component_and_task(spark):
+    data = planted(spark, 40).repartition(2).cache()
+    start = mx.Mixture({}, "f", np.full(3, 1 / 3), SHAPES, np.tile(np.eye(HOURS).ravel(), (3, 1)))
+    assert mx.em_statistics(data, "profile", [start]).count() == 2 * (3 + 1)
+
+
+def test_narrow_components_match_their_definition():
+    """Deviations of a thousandth around means of 50: products of values alone would lose the last digits."""
+    draw = np.random.default_rng(4)
+    means = 50 + draw.normal(size=(6, 4))
+    x = np.concatenate([m + draw.normal(size=(40, 4)) * 1e-3 for m in means])
+    mix = gm.PreparedMixture("f", np.full(6, 1 / 6), means, np.tile((1e-6 * np.eye(4)).ravel(), (6, 1)))
+    shares, log_likelihood = gm.posteriors(mix.weighted_log_density(x))
+    r, s1, s2 = gm.sufficient_statistics(x, shares, means, full=True)
+    found = gm.expectation(x, mix)
+    upper = np.triu_indices(4)
+    for value, wanted in zip(found, (r, s1, s2[:, upper[0], upper[1]], log_likelihood.sum()), strict=True):
+        assert np.allclose(value, wanted, rtol=1e-9, atol=1e-12)
+
+
+def test_steps_ahead_stay_cheap():
+    """Twenty steps over all rows of a task would cost as much as twenty passes."""
+    x = np.random.default_rng(5).normal(size=(40_000, 24))
+    mix = mx.Mixture({}, "f", np.full(60, 1 / 60), x[:60], np.tile(np.eye(24).ravel(), (60, 1)))
+    assert fit.steps_ahead(x, mix, "f", 1, 400_000, 1e-6, 1e-4, 1) is None
