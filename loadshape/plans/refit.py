@@ -24,24 +24,47 @@ def refitted(profiles: DataFrame, stored: mx.Mixture, seed: int) -> tuple[mx.Mix
 
     One starts from ``stored``, one from seeds drawn over all profiles; both advance in the
     same passes until a step gains less than ``LEAST_GAIN`` for each profile."""
-    keyed = profiles.select("profile", F.xxhash64(*ROW, F.lit(seed)).alias("_h"))
-    seeds = fit.seed_means(keyed, "profile", [], stored.k, seed)
-    spread = np.tile(np.maximum(stored.weights @ (stored.covs + (stored.means - stored.weights @ stored.means) ** 2), LEAST_VARIANCE), (stored.k, 1))
-    running = {0: replace(stored, covs=np.maximum(stored.covs, LEAST_VARIANCE), prepared=None)}
-    if seeds:
-        running[1] = mx.Mixture(dict(stored.key), "d", np.full(stored.k, 1 / stored.k), seeds[()], spread)
+    keyed = profiles.select("profile", F.xxhash64(*ROW, F.lit(seed)).alias("_h")).persist()
+    try:
+        seeds = fit.seed_means(keyed, "profile", [], stored.k, seed)
+        spread = np.tile(np.maximum(stored.weights @ (stored.covs + (stored.means - stored.weights @ stored.means) ** 2), LEAST_VARIANCE), (stored.k, 1))
+        starts = [replace(stored, covs=np.maximum(stored.covs, LEAST_VARIANCE), prepared=None)]
+        if seeds:
+            starts.append(mx.Mixture(dict(stored.key), "d", np.full(stored.k, 1 / stored.k), seeds[()], spread))
+        return max(settled(keyed, starts), key=lambda found: found[1])
+    finally:
+        keyed.unpersist()
+
+
+def settled(profiles: DataFrame, starts: list[mx.Mixture]) -> list[tuple[mx.Mixture, float]]:
+    """Where EM steps lead from each of ``starts``, with log-likelihoods.
+
+    Tasks also go steps ahead on their own rows, until that gains no more than plain steps do."""
+    running, n = dict(enumerate(starts)), profiles.count()
     before: dict[int, tuple[mx.Mixture, float]] = {}
-    done: dict[int, tuple[mx.Mixture, float]] = {}
+    plain: dict[int, mx.Mixture] = {}
+    hopeful, done, turn = set(running), {}, 0
     while running:
-        steps = mx.em_step(profiles, "profile", list(running.values()), exact=True)
-        for (i, mix), step in zip(list(running.items()), steps, strict=True):
-            if i in before and step.log_likelihood - before[i][1] <= LEAST_GAIN * step.n:
+        ahead = [("d", 1, n) if i in hopeful else None for i in running]
+        steps = fit.step_and_ahead(profiles, "profile", list(running.values()), {}, ahead, LEAST_VARIANCE, fit.DEFAULT_TOL, turn)
+        turn += 1
+        for (i, mix), (step, farther) in zip(list(running.items()), steps, strict=True):
+            small = i in before and step.log_likelihood - before[i][1] <= LEAST_GAIN * step.n
+            next_plain = plain.pop(i, None)
+            if small and next_plain:
+                hopeful.discard(i)
+                if step.log_likelihood <= before[i][1]:
+                    running[i] = next_plain
+                    continue
+            elif small:
                 done[i] = before[i]
                 del running[i]
                 continue
             before[i] = mix, step.log_likelihood
             running[i] = replace(step.mixture, covs=np.maximum(step.mixture.covs, LEAST_VARIANCE), prepared=None)
-    return max(done.values(), key=lambda found: found[1])
+            if i in hopeful and farther:
+                plain[i], running[i] = running[i], farther
+    return list(done.values())
 
 
 def numbered_like(mix: mx.Mixture, stored: mx.Mixture) -> tuple[mx.Mixture, np.ndarray]:

@@ -5,7 +5,9 @@ import pytest
 from test_fits import SHAPES, planted
 
 from loadshape.operators import mixture as mx
-from loadshape.plans.refit import refit_day_types, refit_report
+from loadshape.operators import mixture_fit as fit
+from loadshape.plans.profiles import build_daily_profiles
+from loadshape.plans.refit import refit_day_types, refit_report, refitted
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -22,3 +24,17 @@ def test_refit_of_stored_day_types(spark, sf0001):
     found = refit_day_types(spark, sf0001).collect()
     assert sorted(r.component for r in found) == list(range(8)) and sum(r.weight for r in found) == pytest.approx(1)
     assert all(r.n_kept <= r.n_days for r in found) and np.isfinite(found[0].log_likelihood)
+
+
+def test_refit_reads_the_profiles_once_a_step(spark, sf0001, monkeypatch):
+    """The stored day types lie far from these profiles. Few passes suffice where each is one step and tasks go ahead."""
+    passes = []
+    for module, name in ((mx, "em_statistics"), (fit, "step_and_ahead")):
+        counted = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, counted=counted, **options: passes.append(1) or counted(*args, **options))
+    profiles = build_daily_profiles(spark, sf0001)
+    stored = mx.Mixture({}, "d", np.full(4, 0.25), np.repeat([[1.0], [2.0], [3.0], [4.0]], 24, axis=1), np.ones((4, 24)))
+    found, log_likelihood = refitted(profiles, stored, 42)
+    assert len(passes) <= 12
+    (step,) = mx.em_step(profiles, "profile", [found])
+    assert step.log_likelihood == pytest.approx(log_likelihood, rel=1e-9)
